@@ -87,3 +87,34 @@ def positions(
     order = [F.col("_key"), *[F.col(c) for c in tiebreak]]
     out = prefix_sums(keyed, groups, "_bucket", order, ["_one"])
     return out.withColumn("pos", F.col("cum__one") - 1).drop("_key", "_bucket", "_one", "cum__one")
+
+
+def weighted_median(
+    df: DataFrame, value: str, weight: str, groups: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Exact median of ``value`` where each row stands for ``weight`` equal values.
+
+    With W the total weight, the median is the mean of the values at ranks
+    floor((W+1)/2) and ceil((W+1)/2); ranks come from bucketed prefix sums, so the
+    distinct values are never gathered in one task. One row per group, ``median``.
+    """
+    groups = list(groups)
+    keyed = df.select(*groups, value, weight)
+    if not groups:
+        keyed = keyed.withColumn("_all", F.lit(0))
+        groups = ["_all"]
+    bucketed = range_bucket(keyed, groups, value, buckets)
+    cum = prefix_sums(bucketed, groups, "_bucket", [F.col(value)], [weight])
+    totals = keyed.groupBy(*groups).agg(F.sum(weight).alias("_w"))
+    ranked = cum.join(small_side(totals), groups)
+    lo_rank = F.floor((F.col("_w") + 1) / 2)
+    hi_rank = F.ceil((F.col("_w") + 1) / 2)
+    at = ranked.groupBy(*groups).agg(
+        F.min(F.when(F.col(f"cum_{weight}") >= lo_rank, F.col(value))).alias("_lo"),
+        F.min(F.when(F.col(f"cum_{weight}") >= hi_rank, F.col(value))).alias("_hi"),
+    )
+    result = at.select(*groups, ((F.col("_lo") + F.col("_hi")) / 2.0).alias("median"))
+    if groups == ["_all"]:
+        totals_all = df.agg(F.count(F.lit(1)).alias("_rows"))
+        result = totals_all.join(result.drop("_all"), how="left").select("median")
+    return result
