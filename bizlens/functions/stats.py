@@ -38,13 +38,14 @@ def two_sided_p(z: Column) -> Column:
 
 
 def erfc_sql(x: str) -> str:
-    """SQL for erfc(x), x ≥ 0, by Abramowitz and Stegun 7.1.26 (absolute error < 1.5e-7).
+    """SQL for erfc(x), x ≥ 0, by a Chebyshev fit (relative error below 1.2e-7).
 
     For engines without an error function, to state expected values in tests.
     """
-    t = f"(1.0 / (1.0 + 0.3275911 * ({x})))"
-    poly = (
-        f"({t} * (0.254829592 + {t} * (-0.284496736 + {t} * (1.421413741"
-        f" + {t} * (-1.453152027 + {t} * 1.061405429)))))"
-    )
-    return f"({poly} * exp(-({x}) * ({x})))"
+    t = f"(1.0 / (1.0 + 0.5 * ({x})))"
+    coefficients = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
+                    0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
+    poly = f"{coefficients[-1]}"
+    for c in reversed(coefficients[:-1]):
+        poly = f"({c} + {t} * {poly})"
+    return f"({t} * exp(-({x}) * ({x}) + {poly}))"
