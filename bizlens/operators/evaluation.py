@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.rounding import round_ratio
-from bizlens.operators.joins import small_side
 from bizlens.operators.ordered import prefix_sums, range_bucket
 
 # ---------------------------------------------------------------- labels vs labels
@@ -167,7 +166,7 @@ def _roc_points(scored: DataFrame, group: str, buckets: int) -> DataFrame:
     bucketed = range_bucket(counts, [group], "score", buckets, descending=True)
     cum = prefix_sums(bucketed, [group], "_bucket", [F.desc("score")], ["pos", "neg"])
     totals = counts.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return cum.join(small_side(totals), group)
+    return cum.join(totals, group)
 
 
 def roc_curve(scored: DataFrame, group: str = "model", buckets: int = 1024) -> DataFrame:
@@ -263,7 +262,7 @@ def score_histogram(scored: DataFrame, bins: int = 30, groups: Sequence[str] = (
     def edge(k):
         return F.when(k >= bins, F.col("hi0")).otherwise(F.col("lo0") + k * F.col("w"))
 
-    with_b = scored.join(small_side(bounds), keys)
+    with_b = scored.join(bounds, keys)
     k0 = F.least(F.lit(bins - 1), F.floor((F.col("score") - F.col("lo0")) / F.col("w")).cast("int"))
     k = (
         F.when(F.col("score") < edge(k0), k0 - 1)

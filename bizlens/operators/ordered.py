@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizlens.operators.joins import small_side
 
 DEFAULT_BUCKETS = 1024
 
@@ -44,7 +43,7 @@ def prefix_sums(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    joined = df.join(small_side(offsets), [*groups, bucket])
+    joined = df.join(offsets, [*groups, bucket])
     return joined.select(
         *df.columns,
         *[(F.col(f"_off_{v}") + F.sum(v).over(inside)).alias(f"{prefix}{v}") for v in values],
@@ -62,7 +61,7 @@ def range_bucket(
     """
     groups = list(groups)
     bounds = df.groupBy(*groups).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    with_bounds = df.join(small_side(bounds), groups) if groups else df.crossJoin(bounds)
+    with_bounds = df.join(bounds, groups) if groups else df.crossJoin(bounds)
     width = F.col("_hi") - F.col("_lo")
     raw = F.when(width > 0, F.floor((F.col(col) - F.col("_lo")) / width * buckets)).otherwise(F.lit(0))
     b = F.least(F.lit(buckets - 1), raw.cast("int"))
@@ -106,7 +105,7 @@ def weighted_median(
     bucketed = range_bucket(keyed, groups, value, buckets)
     cum = prefix_sums(bucketed, groups, "_bucket", [F.col(value)], [weight])
     totals = keyed.groupBy(*groups).agg(F.sum(weight).alias("_w"))
-    ranked = cum.join(small_side(totals), groups)
+    ranked = cum.join(totals, groups)
     lo_rank = F.floor((F.col("_w") + 1) / 2)
     hi_rank = F.ceil((F.col("_w") + 1) / 2)
     at = ranked.groupBy(*groups).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.text import char_ngram_terms, word_ngram_terms
-from bizlens.operators.joins import small_side
+from bizlens.session import spread
 
 BLOCKS = {"char": char_ngram_terms, "word": word_ngram_terms}
 
@@ -22,7 +22,7 @@ def term_counts(df: DataFrame, id_col: str, text_col: str, block: str) -> DataFr
     """(id, term, tf): occurrences of each term of ``block`` in each non-null text."""
     terms = BLOCKS[block](F.col(text_col))
     return (
-        df.where(F.col(text_col).isNotNull())
+        spread(df.where(F.col(text_col).isNotNull()))
         .select(F.col(id_col).alias("id"), F.explode(terms).alias("term"))
         .groupBy("id", "term")
         .agg(F.count(F.lit(1)).alias("tf"))
@@ -44,7 +44,7 @@ def tfidf(df: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFram
     are a partial aggregation per term, so common terms are pre-combined before the
     shuffle; the join back to term counts broadcasts the vocabulary when it is small.
     """
-    docs = df.where(F.col(text_col).isNotNull())
+    docs = spread(df.where(F.col(text_col).isNotNull()).select(id_col, text_col))
     n_docs = docs.agg(F.count(F.lit(1)).alias("N"))
     counts = term_counts(docs, id_col, text_col, "char").withColumn("block", F.lit("char")).unionByName(
         term_counts(docs, id_col, text_col, "word").withColumn("block", F.lit("word"))
@@ -53,7 +53,7 @@ def tfidf(df: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFram
     idf = doc_freq.crossJoin(n_docs).select(
         "block", "term", (F.log((1 + F.col("N")) / (1 + F.col("df"))) + F.lit(1.0)).alias("idf")
     )
-    raw = counts.join(small_side(idf), ["block", "term"]).select(
+    raw = counts.join(idf, ["block", "term"]).select(
         "id", "block", "term", (F.col("tf") * F.col("idf")).alias("raw")
     )
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("id", "block")))

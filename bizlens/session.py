@@ -55,3 +55,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores before CPU-heavy per-row work.
+
+    Small inputs often arrive as one file with one row group, which Spark cannot
+    split; they are redistributed round robin. Inputs already split into at least
+    one partition per core are returned unchanged, so large inputs pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

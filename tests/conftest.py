@@ -60,7 +60,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -77,7 +77,10 @@ def duck_rows(con, sql: str) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple(
+        (x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if x is not None else 0))
+        for x in row
+    )
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False, tol=1e-6):
