@@ -262,7 +262,10 @@ def score_histogram(scored: DataFrame, bins: int = 30, groups: Sequence[str] = (
     def edge(k):
         return F.when(k >= bins, F.col("hi0")).otherwise(F.col("lo0") + k * F.col("w"))
 
-    with_b = scored.join(bounds, keys)
+    # One row per histogram, and the result has ``bins`` rows per histogram, so this
+    # side is always smaller than the output; broadcasting it avoids shuffling the
+    # scores by a handful of keys.
+    with_b = scored.join(F.broadcast(bounds), keys)
     k0 = F.least(F.lit(bins - 1), F.floor((F.col("score") - F.col("lo0")) / F.col("w")).cast("int"))
     k = (
         F.when(F.col("score") < edge(k0), k0 - 1)
