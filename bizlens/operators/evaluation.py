@@ -283,3 +283,23 @@ def score_histogram(scored: DataFrame, bins: int = 30, groups: Sequence[str] = (
         )
         .orderBy(*keys, "bin")
     )
+
+
+def score_calibration(scored: DataFrame, bins: int = 10, group: str = "model") -> DataFrame:
+    """Mean predicted probability against the observed positive rate per probability bin.
+
+    Bin k covers [k/bins, (k+1)/bins); the last bin also holds 1, and scores outside
+    [0, 1] fall into the end bins. Only bins with rows appear.
+    """
+    k = F.least(F.lit(bins - 1), F.greatest(F.lit(0), F.floor(F.col("score") * bins).cast("int")))
+    agg = scored.groupBy(group, k.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.avg((F.col("label") == 1).cast("double")).alias("default_rate"),
+    )
+    return agg.select(
+        group, "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("lo"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("hi"),
+        "n", "mean_score", "default_rate",
+    ).orderBy(group, "bin")

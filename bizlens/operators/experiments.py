@@ -194,3 +194,40 @@ def ab_test_report(
         F.col("relative_uplift").alias("uplift"),
         "required_n",
     ).orderBy(*by)
+
+
+def sample_ratio_mismatch(
+    users: DataFrame, threshold: float = 0.001, by: Sequence[str] = ("experiment",),
+    control: str = CONTROL, test: str = TEST,
+) -> DataFrame:
+    """Chi-square test of control and test sizes against an even split, per experiment.
+
+    Arm sizes are distinct users with a group, whatever their conversion flag.
+    chi2 = (n_c − n_t)² / (n_c + n_t) with one degree of freedom; ``mismatch`` flags
+    p-values below ``threshold``, a sign that assignment or logging is broken.
+    """
+    arms = (
+        users.where(F.col("group").isNotNull())
+        .groupBy(*by, "group", "user_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy(*by, "group")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    pivoted = arms.groupBy(*by).agg(
+        F.max(F.when(F.col("group") == F.lit(control), F.col("n"))).alias("n_c"),
+        F.max(F.when(F.col("group") == F.lit(test), F.col("n"))).alias("n_t"),
+    )
+    experiments = users.select(*by).distinct()
+    d = experiments.join(pivoted, list(by), "left")
+    total = (F.col("n_c") + F.col("n_t")).cast("double")
+    chi2 = F.when(total > 0, (F.col("n_c") - F.col("n_t")).cast("double") ** 2 / total)
+    p = two_sided_p(F.sqrt(chi2))
+    return d.select(
+        *by,
+        F.col("n_c").alias("n_control"),
+        F.col("n_t").alias("n_test"),
+        (F.col("n_c") / total).alias("control_share"),
+        chi2.alias("chi2"),
+        p.alias("p_value"),
+        (p < F.lit(threshold)).alias("mismatch"),
+    ).orderBy(*by)

@@ -149,3 +149,27 @@ def approx_median_resolution(tickets: DataFrame, accuracy: int = 10000) -> DataF
         .select("department", "tickets", "median_hours")
         .orderBy(F.asc_nulls_last("department"))
     )
+
+
+def operator_workload(tickets: DataFrame) -> DataFrame:
+    """Per cleaned operator: tickets, closed tickets, mean hours, SLA percent, mean rating.
+
+    Time measures are over the operator's closed tickets; rounding is exact, half to even.
+    """
+    closed = F.col("seconds").isNotNull()
+    agg = tickets.groupBy("operator").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count("seconds").alias("closed"),
+        F.sum("seconds").alias("seconds"),
+        F.count_if(closed & F.col("in_sla")).alias("in_sla"),
+        F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("rated"),
+    )
+    return agg.select(
+        "operator",
+        "tickets",
+        "closed",
+        _even(F.col("seconds"), F.col("closed") * 3600, 2).alias("avg_hours"),
+        _even(F.col("in_sla") * 100, F.col("closed"), 1).alias("sla_pct"),
+        _even(F.col("rating_sum"), F.col("rated"), 2).alias("avg_rating"),
+    ).orderBy(F.desc("tickets"), "operator")

@@ -278,3 +278,50 @@ def approx_monthly_orders(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
         )
         .orderBy("month")
     )
+
+
+def data_quality(
+    orders: DataFrame, order_lines: DataFrame, shoppers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Per month of order date: counts of orders and lines that reports silently drop.
+
+    Orders of customers absent from ``shoppers``, orders dated before the shopper's
+    sign-up, orders without status, orders without lines; lines naming an unknown
+    product, and lines with a missing, zero or negative quantity. Orders are first
+    counted per (customer, day), so a wholesale customer is one row per day in the
+    shopper join; lines are counted per order before meeting the orders.
+    """
+    o = orders.select("order_id", "customer_id", "order_date", "status", month_of().alias("month"))
+    known = shoppers.select("customer_id", "signup_date", F.lit(True).alias("_known"))
+    per_day = o.groupBy("customer_id", "order_date", "month").agg(F.count(F.lit(1)).alias("n"))
+    by_customer = per_day.join(known, "customer_id", "left").groupBy("month").agg(
+        F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(0)).alias("unknown_customer"),
+        F.sum(F.when(F.col("order_date") < F.col("signup_date"), F.col("n")).otherwise(0)).alias("before_signup"),
+    )
+    catalogue = small_side(products.select("product_id", F.lit(True).alias("_product")))
+    per_order = (
+        order_lines.join(catalogue, "product_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("_product").isNull()).alias("unknown_product_lines"),
+            F.count_if(F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("bad_quantity_lines"),
+        )
+    )
+    by_order = o.join(per_order, "order_id", "left").groupBy("month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("status").isNull()).alias("null_status"),
+        F.count_if(F.col("lines").isNull()).alias("without_lines"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum("unknown_product_lines"), F.lit(0)).alias("unknown_product_lines"),
+        F.coalesce(F.sum("bad_quantity_lines"), F.lit(0)).alias("bad_quantity_lines"),
+    )
+    counts = [
+        "orders", "unknown_customer", "before_signup", "null_status", "without_lines",
+        "lines", "unknown_product_lines", "bad_quantity_lines",
+    ]
+    return (
+        by_order.join(by_customer, "month")
+        .select("month", *[F.col(c).cast("bigint").alias(c) for c in counts])
+        .orderBy("month")
+    )

@@ -317,3 +317,17 @@ SELECT count(*) AS applications, avg(default_proba) AS mean_proba,
        CAST(coalesce(sum(default_true), 0) AS BIGINT) AS defaults
 FROM sl
 """
+
+
+def score_calibration(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """Per model and probability bin: rows, mean predicted probability and observed default rate."""
+    return ev.score_calibration(_labelled_scores(spark, root), bins)
+
+
+SCORE_CALIBRATION_SQL = f"""
+WITH {_SCORED},
+b AS (SELECT *, least(9, greatest(0, CAST(floor(score * 10) AS INTEGER))) AS bin FROM sc)
+SELECT model, bin, bin / 10.0 AS lo, (bin + 1) / 10.0 AS hi, count(*) AS n, avg(score) AS mean_score,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS default_rate
+FROM b GROUP BY model, bin ORDER BY model, bin
+"""

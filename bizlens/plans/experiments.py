@@ -128,3 +128,23 @@ SELECT experiment, n_c AS n_control, n_t AS n_test, p_c AS rate_control, p_t AS
          AS required_n
 FROM z ORDER BY experiment
 """
+
+
+def sample_ratio_mismatch(spark: SparkSession, root: str, threshold: float = 0.001) -> DataFrame:
+    """Per experiment, a chi-square test of the control and test sizes against an even split."""
+    return ex.sample_ratio_mismatch(_users(spark, root), threshold)
+
+
+SAMPLE_RATIO_MISMATCH_SQL = f"""
+WITH u AS (SELECT DISTINCT experiment, "group", user_id FROM experiment_users WHERE "group" IS NOT NULL),
+a AS (SELECT experiment, "group", count(*) AS n FROM u GROUP BY experiment, "group"),
+e AS (SELECT DISTINCT experiment FROM experiment_users),
+s AS (SELECT e.experiment, max(CASE WHEN a."group" = 'control' THEN a.n END) AS n_c,
+             max(CASE WHEN a."group" = 'test' THEN a.n END) AS n_t
+      FROM e LEFT JOIN a ON a.experiment = e.experiment GROUP BY e.experiment),
+k AS (SELECT *, CAST(n_c + n_t AS DOUBLE) AS tot,
+             CASE WHEN n_c + n_t > 0 THEN CAST(n_c - n_t AS DOUBLE) ^ 2 / (n_c + n_t) END AS chi2 FROM s)
+SELECT experiment, n_c AS n_control, n_t AS n_test, n_c / tot AS control_share, chi2,
+       {erfc_sql(f'sqrt(chi2) / {_SQRT2}')} AS p_value, {erfc_sql(f'sqrt(chi2) / {_SQRT2}')} < 0.001 AS mismatch
+FROM k ORDER BY experiment
+"""

@@ -234,3 +234,31 @@ WITH p AS ({PERIOD_TOTALS_SQL}), q AS ({REPEAT_RATE_SQL})
 SELECT p.total_revenue, p.mean_monthly_check, q.active_customers, q.repeat_customers, q.repeat_rate
 FROM p CROSS JOIN q
 """
+
+
+def shop_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: orders and lines that the revenue reports drop, by reason."""
+    orders, lines, shoppers, products = (
+        read_table(spark, root, n) for n in ("shop_orders", "order_lines", "shoppers", "products")
+    )
+    return shop.data_quality(orders, lines, shoppers, products)
+
+
+SHOP_DATA_QUALITY_SQL = """
+WITH o AS (SELECT *, strftime(order_date, '%Y-%m') AS month FROM shop_orders),
+c AS (SELECT o.month, count(*) FILTER (WHERE s.customer_id IS NULL) AS unknown_customer,
+             count(*) FILTER (WHERE o.order_date < s.signup_date) AS before_signup
+      FROM o LEFT JOIN shoppers s ON o.customer_id = s.customer_id GROUP BY o.month),
+l AS (SELECT l.order_id, count(*) AS lines, count(*) FILTER (WHERE p.product_id IS NULL) AS unknown_product_lines,
+             count(*) FILTER (WHERE l.quantity IS NULL OR l.quantity <= 0) AS bad_quantity_lines
+      FROM order_lines l LEFT JOIN products p ON l.product_id = p.product_id GROUP BY l.order_id),
+b AS (SELECT o.month, count(*) AS orders, count(*) FILTER (WHERE o.status IS NULL) AS null_status,
+             count(*) FILTER (WHERE l.lines IS NULL) AS without_lines, coalesce(sum(l.lines), 0) AS lines,
+             coalesce(sum(l.unknown_product_lines), 0) AS unknown_product_lines,
+             coalesce(sum(l.bad_quantity_lines), 0) AS bad_quantity_lines
+      FROM o LEFT JOIN l ON o.order_id = l.order_id GROUP BY o.month)
+SELECT b.month, b.orders, c.unknown_customer, c.before_signup, b.null_status, b.without_lines,
+       CAST(b.lines AS BIGINT) AS lines, CAST(b.unknown_product_lines AS BIGINT) AS unknown_product_lines,
+       CAST(b.bad_quantity_lines AS BIGINT) AS bad_quantity_lines
+FROM b JOIN c USING (month) ORDER BY b.month
+"""

@@ -194,3 +194,19 @@ SELECT ticket_id, nullif(created, '') AS created, nullif(closed, '') AS closed,
        nullif(operator, '') AS operator, nullif(rating, '') AS rating
 FROM ticket_export
 """
+
+
+def operator_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per operator: tickets, closed tickets, mean hours, SLA percent and mean rating."""
+    return service.operator_workload(_cleaned(spark, root))
+
+
+OPERATOR_WORKLOAD_SQL = f"""
+WITH c AS ({CLEAN_TICKETS_SQL}),
+a AS (SELECT operator, count(*) AS tickets, count(hours) AS closed, sum({_SEC}) AS secs,
+             count(*) FILTER (WHERE hours IS NOT NULL AND in_sla) AS sla, sum(rating) AS rsum, count(rating) AS rated
+      FROM c GROUP BY operator)
+SELECT operator, tickets, closed, {_even_sql('secs', 'closed * 3600', 2)} AS avg_hours,
+       {_even_sql('sla * 100', 'closed', 1)} AS sla_pct, {_even_sql('rsum', 'rated', 2)} AS avg_rating
+FROM a ORDER BY tickets DESC, operator
+"""
