@@ -35,7 +35,6 @@ def shared_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="bizlens-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 

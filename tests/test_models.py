@@ -110,3 +110,13 @@ def test_out_of_fold_training(spark, small_root, tmp_path):
     assert pred.count() == reviews.count() == pred.select("id").distinct().count()
     acc = dict(rows_of(spark.read.parquet(f"{out}/accuracy")))
     assert acc["category"] >= 0.6 and acc["sentiment"] >= 0.55
+
+
+def test_hashed_features_match_counted_weights(spark):
+    # made-up review texts for the test
+    texts = [(1, "быстрая доставка"), (2, "медленная доставка"), (3, "цена высокая")]
+    train = models.with_terms(spark.createDataFrame(texts, "id bigint, text string"))
+    counted = {r.id: sorted(r.features.values.round(12)) for r in models.fit_text_features(train).transform(train).collect()}
+    hashed = {r.id: sorted(r.features.values.round(12))
+              for r in models.fit_text_features(train, hashed_features=1 << 20).transform(train).collect()}
+    assert counted == hashed
