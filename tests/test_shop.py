@@ -61,6 +61,8 @@ def test_approx_orders_within_five_percent(spark, root):
 
 @pytest.fixture()
 def tiny(spark):
+    # Made-up shop rows for the test: repeated names, a null category and price,
+    # an unknown product, a null quantity and an order from December 2023.
     products = spark.createDataFrame(
         [(1, "Lamp", "home", Decimal("10.00")), (2, "Lamp", "home", Decimal("10.00")),
          (3, "Book", None, Decimal("0.01")), (4, "Odd", "misc", None)],

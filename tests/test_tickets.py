@@ -33,6 +33,8 @@ RAW = "ticket_id bigint, created string, closed string, department string, type
 
 @pytest.fixture()
 def raw(spark):
+    # Made-up export rows for the test, deliberately corrupted: padded and mixed-case
+    # labels, impossible dates, junk timestamps and free-text ratings.
     rows = [
         (1, "2024-01-05 09:15", "2024-01-06 09:15", " поддержка\t", "Вопрос", "в Работе ", None, "5"),
         (1, "2024-01-05 09:15", "2024-01-06 09:15", " поддержка\t", "Вопрос", "в Работе ", None, "5"),
