@@ -303,3 +303,21 @@ def score_calibration(scored: DataFrame, bins: int = 10, group: str = "model") -
         ((F.col("bin") + 1) / F.lit(float(bins))).alias("hi"),
         "n", "mean_score", "default_rate",
     ).orderBy(group, "bin")
+
+
+def label_conflicts(labelled: DataFrame, text_col: str, targets: Sequence[str]) -> DataFrame:
+    """Texts that occur more than once with different labels on some target.
+
+    One row per such text: its number of copies and the sorted distinct non-null
+    labels of each target. Copies are combined map-side, so a text repeated very
+    often costs no more than the partitions it occurs in.
+    """
+    agg = labelled.where(F.col(text_col).isNotNull()).groupBy(text_col).agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.array_sort(F.collect_set(t)).alias(f"{t}_labels") for t in targets],
+    )
+    conflict = None
+    for t in targets:
+        c = F.size(f"{t}_labels") > 1
+        conflict = c if conflict is None else (conflict | c)
+    return agg.where((F.col("copies") > 1) & conflict).orderBy(F.desc("copies"), text_col)

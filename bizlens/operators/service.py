@@ -173,3 +173,23 @@ def operator_workload(tickets: DataFrame) -> DataFrame:
         _even(F.col("in_sla") * 100, F.col("closed"), 1).alias("sla_pct"),
         _even(F.col("rating_sum"), F.col("rated"), 2).alias("avg_rating"),
     ).orderBy(F.desc("tickets"), "operator")
+
+
+def weekly_sla_trend(tickets: DataFrame) -> DataFrame:
+    """Per week of creation: tickets closed, mean hours and SLA percent of those closed.
+
+    Only weeks with closed tickets appear; rounding is exact, half to even.
+    """
+    closed = tickets.where(F.col("created").isNotNull() & F.col("seconds").isNotNull())
+    agg = closed.groupBy(week_end(F.col("created")).alias("week_end")).agg(
+        F.count(F.lit(1)).alias("closed"),
+        F.sum("seconds").alias("seconds"),
+        F.count_if("in_sla").alias("in_sla"),
+    )
+    return agg.select(
+        "week_end",
+        F.date_format("week_end", "dd.MM").alias("week_label"),
+        "closed",
+        _even(F.col("seconds"), F.col("closed") * 3600, 2).alias("avg_hours"),
+        _even(F.col("in_sla") * 100, F.col("closed"), 1).alias("sla_pct"),
+    ).orderBy("week_end")

@@ -325,3 +325,28 @@ def data_quality(
         .select("month", *[F.col(c).cast("bigint").alias(c) for c in counts])
         .orderBy("month")
     )
+
+
+def signup_cohort_repeat(
+    orders: DataFrame, shoppers: DataFrame, min_orders: int = 2, delivered: str = DELIVERED
+) -> DataFrame:
+    """Per sign-up month: shoppers, those with a delivered order, repeat customers and the share.
+
+    Delivered orders are counted per customer first, so the shopper join sees one
+    row per customer. Shoppers without a sign-up date form the null cohort.
+    """
+    per_customer = (
+        orders.where(F.col("status") == F.lit(delivered)).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    )
+    cohorts = shoppers.select("customer_id", month_of("signup_date").alias("cohort")).join(
+        per_customer, "customer_id", "left"
+    )
+    agg = cohorts.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("shoppers"),
+        F.count_if(F.col("n") >= 1).alias("active_customers"),
+        F.count_if(F.col("n") >= F.lit(min_orders)).alias("repeat_customers"),
+    )
+    return agg.select(
+        "cohort", "shoppers", "active_customers", "repeat_customers",
+        round_ratio(F.col("repeat_customers") * 100, F.col("active_customers"), 1).cast("double").alias("repeat_rate"),
+    ).orderBy(F.asc_nulls_last("cohort"))

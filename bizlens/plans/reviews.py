@@ -134,3 +134,8 @@ SELECT * FROM a WHERE category_true IS DISTINCT FROM category_pred OR sentiment_
 """
 
 REVIEW_QUALITY_REPORT_SQL = REVIEW_CLASS_REPORT_SQL
+
+
+def review_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Review texts repeated with different labels: copies and the labels they carry."""
+    return ev.label_conflicts(_reviews(spark, root), "text", TARGETS)

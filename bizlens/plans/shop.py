@@ -262,3 +262,21 @@ SELECT b.month, b.orders, c.unknown_customer, c.before_signup, b.null_status, b.
        CAST(b.bad_quantity_lines AS BIGINT) AS bad_quantity_lines
 FROM b JOIN c USING (month) ORDER BY b.month
 """
+
+
+def signup_cohort_repeat(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
+    """Repeat-customer share of shoppers grouped by the month they signed up."""
+    return shop.signup_cohort_repeat(read_table(spark, root, "shop_orders"), read_table(spark, root, "shoppers"), min_orders)
+
+
+SIGNUP_COHORT_REPEAT_SQL = """
+WITH c AS (SELECT customer_id, count(*) AS n FROM shop_orders WHERE status = 'delivered' GROUP BY customer_id),
+s AS (SELECT strftime(s.signup_date, '%Y-%m') AS cohort, c.n FROM shoppers s LEFT JOIN c USING (customer_id)),
+a AS (SELECT cohort, count(*) AS shoppers, count(*) FILTER (WHERE n >= 1) AS active_customers,
+             count(*) FILTER (WHERE n >= 2) AS repeat_customers FROM s GROUP BY cohort)
+SELECT cohort, shoppers, active_customers, repeat_customers,
+       CASE WHEN active_customers > 0
+            THEN CAST((2000 * repeat_customers + active_customers) // (2 * active_customers) AS DOUBLE) / 10 END
+         AS repeat_rate
+FROM a ORDER BY cohort NULLS LAST
+"""

@@ -210,3 +210,19 @@ SELECT operator, tickets, closed, {_even_sql('secs', 'closed * 3600', 2)} AS avg
        {_even_sql('sla * 100', 'closed', 1)} AS sla_pct, {_even_sql('rsum', 'rated', 2)} AS avg_rating
 FROM a ORDER BY tickets DESC, operator
 """
+
+
+def weekly_sla_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of creation: closed tickets, their mean hours and SLA percent."""
+    return service.weekly_sla_trend(_cleaned(spark, root))
+
+
+WEEKLY_SLA_TREND_SQL = f"""
+WITH c AS ({CLEAN_TICKETS_SQL}),
+w AS (SELECT CAST(created AS DATE) + CAST(7 - isodow(created) AS INTEGER) AS week_end, count(*) AS closed,
+             sum({_SEC}) AS secs, count(*) FILTER (WHERE in_sla) AS sla
+      FROM c WHERE created IS NOT NULL AND hours IS NOT NULL GROUP BY 1)
+SELECT week_end, strftime(week_end, '%d.%m') AS week_label, closed,
+       {_even_sql('secs', 'closed * 3600', 2)} AS avg_hours, {_even_sql('sla * 100', 'closed', 1)} AS sla_pct
+FROM w ORDER BY week_end
+"""

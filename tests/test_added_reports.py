@@ -50,3 +50,35 @@ def test_sample_ratio_mismatch_flags_uneven_split(spark):
     got = {r.experiment: r for r in ex.sample_ratio_mismatch(users).collect()}
     assert got["e"].mismatch is True and got["e"].chi2 == pytest.approx(160.0)
     assert got["f"].mismatch is False and got["f"].chi2 == 0.0
+
+
+ADDED = [
+    (shop.signup_cohort_repeat, shop.SIGNUP_COHORT_REPEAT_SQL),
+    (tickets.weekly_sla_trend, tickets.WEEKLY_SLA_TREND_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+def test_more_reports_match_sql(spark, root, duck, job, sql):
+    assert_same_rows(rows_of(job(spark, root)), duck_rows(duck, sql), ordered=True)
+
+
+def test_label_conflicts_brute_force(spark, root):
+    from collections import defaultdict
+
+    from bizlens.plans import reviews
+
+    rows = spark.read.parquet(f"{root}/reviews.parquet").collect()
+    groups = defaultdict(list)
+    for r in rows:
+        if r.text is not None:
+            groups[r.text].append(r)
+    expected = {}
+    for text, rs in groups.items():
+        cats = sorted({r.category for r in rs if r.category is not None})
+        sents = sorted({r.sentiment for r in rs if r.sentiment is not None})
+        if len(rs) > 1 and (len(cats) > 1 or len(sents) > 1):
+            expected[text] = (len(rs), cats, sents)
+    got = {r.text: (r.copies, list(r.category_labels), list(r.sentiment_labels))
+           for r in reviews.review_label_conflicts(spark, root).collect()}
+    assert got == expected and got
