@@ -30,6 +30,16 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def row_digest(df: DataFrame, columns=None):
+    """SHA-256 of a row's values: nulls, empty strings and padding all distinguished.
+
+    A compact key for deduplicating rows where the full row would be costly to keep,
+    such as the state of a streaming deduplication.
+    """
+    cols = list(columns or df.columns)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+
+
 def dedupe_audit(raw: DataFrame) -> DataFrame:
     """Rows read and exact copies removed, in one row, from a single aggregation."""
     groups = raw.groupBy(*raw.columns).count()

@@ -39,30 +39,37 @@ def risk_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def binary_metrics(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Precision, recall and F1 of predicted defaults at ``threshold`` per scoring model."""
     return ev.binary_metrics(_labelled_scores(spark, root), threshold)
 
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """False and true positive rates at every distinct score, per scoring model."""
     return ev.roc_curve(_labelled_scores(spark, root))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact area under the ROC curve per scoring model (ties count half)."""
     return ev.roc_auc(_labelled_scores(spark, root))
 
 
 def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """AUC per scoring model from fine score bins, within 0.005 of the exact area."""
     return ev.approx_roc_auc(_labelled_scores(spark, root))
 
 
 def score_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
+    """Equal-width score histogram per scoring model and true class, each over its own range."""
     return ev.score_histogram(_labelled_scores(spark, root), bins)
 
 
 def default_confusion_matrix(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Two-by-two counts of actual against predicted default per scoring model."""
     return ev.confusion_2x2(_labelled_scores(spark, root), threshold)
 
 
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged rows, precision, recall and F1 at thresholds 0, 0.01, ..., 1 per scoring model."""
     return ev.threshold_sweep(_labelled_scores(spark, root))
 
 
@@ -84,6 +91,7 @@ def credit_model_report(spark: SparkSession, root: str, out: str | None = None)
 
 
 def filter_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Regions, employment types and the age range offered as filters over boosted-model scores."""
     return slices.filter_domains(_scored(spark, root))
 
 
@@ -95,6 +103,7 @@ def slice_applications(
     spark: SparkSession, root: str, regions: Sequence[str] | None = None,
     employment: Sequence[str] | None = None, age_min: int | None = None, age_max: int | None = None,
 ) -> DataFrame:
+    """Boosted-model scored applications matching the chosen regions, employment and ages."""
     return _slice(spark, root, regions, employment, age_min, age_max)
 
 
@@ -102,6 +111,7 @@ def risk_flag(
     spark: SparkSession, root: str, regions=None, employment=None, age_min=None, age_max=None,
     threshold: float = 0.5,
 ) -> DataFrame:
+    """High or low risk of each slice row at ``threshold``."""
     return slices.risk_flag(_slice(spark, root, regions, employment, age_min, age_max), threshold)
 
 
@@ -109,6 +119,7 @@ def risk_by_segment(
     spark: SparkSession, root: str, regions=None, employment=None, age_min=None, age_max=None,
     by: str = "employment_type",
 ) -> DataFrame:
+    """Mean default probability per value of ``by`` within the slice, lowest first."""
     return slices.risk_by_segment(_slice(spark, root, regions, employment, age_min, age_max), by)
 
 
@@ -116,6 +127,7 @@ def high_risk_queue(
     spark: SparkSession, root: str, regions=None, employment=None, age_min=None, age_max=None,
     threshold: float = 0.5,
 ) -> DataFrame:
+    """Every high-risk application of the slice, riskiest first, for manual review."""
     return slices.high_risk_queue(_slice(spark, root, regions, employment, age_min, age_max), threshold)
 
 
@@ -123,6 +135,7 @@ def slice_score_histogram(
     spark: SparkSession, root: str, regions=None, employment=None, age_min=None, age_max=None,
     bins: int = 25,
 ) -> DataFrame:
+    """Histogram of default probability per true class within the slice."""
     return slices.slice_score_histogram(_slice(spark, root, regions, employment, age_min, age_max), bins)
 
 

@@ -16,30 +16,37 @@ def _users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conversion_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Users, converters and conversion rate of every arm of every experiment."""
     return ex.conversion_by_group(_users(spark, root))
 
 
 def proportion_ztest(spark: SparkSession, root: str, alpha: float = ex.ALPHA) -> DataFrame:
+    """Pooled two-proportion z-test of test against control per experiment."""
     return ex.proportion_ztest(_users(spark, root), alpha)
 
 
 def uplift_interval(spark: SparkSession, root: str, alpha: float = ex.ALPHA) -> DataFrame:
+    """Test minus control conversion with its unpooled interval and relative uplift."""
     return ex.uplift_interval(_users(spark, root), alpha)
 
 
 def wilson_interval(spark: SparkSession, root: str, alpha: float = ex.ALPHA) -> DataFrame:
+    """Wilson score interval of each arm's conversion rate."""
     return ex.wilson_interval(_users(spark, root), alpha)
 
 
 def sample_adequacy(spark: SparkSession, root: str) -> DataFrame:
+    """Users needed per arm for a 15% relative lift at 80% power, next to users collected."""
     return ex.sample_adequacy(_users(spark, root))
 
 
 def chi_square_test(spark: SparkSession, root: str) -> DataFrame:
+    """Chi-square test of arm against conversion (control and test) per experiment."""
     return ex.chi_square_test(_users(spark, root))
 
 
 def ab_test_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rates, pooled z-test, unpooled interval, uplift and required sample per experiment."""
     return ex.ab_test_report(_users(spark, root))
 
 

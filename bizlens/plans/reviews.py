@@ -30,14 +30,17 @@ def align_review_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Share of reviews whose predicted label equals the true one, per target."""
     return ev.accuracy(_aligned(spark, root), TARGETS)
 
 
 def review_class_report(spark: SparkSession, root: str) -> DataFrame:
+    """Support, precision, recall and F1 per target and true label."""
     return ev.class_report(_aligned(spark, root), TARGETS)
 
 
 def review_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every (true, predicted) label pair per target, zeros included."""
     return ev.confusion_matrix(_aligned(spark, root), TARGETS)
 
 
@@ -67,14 +70,17 @@ def review_quality_report(spark: SparkSession, root: str, out: str | None = None
 
 
 def char_ngrams(spark: SparkSession, root: str) -> DataFrame:
+    """Character 3-5-gram counts inside space-padded words of each review."""
     return text.char_ngrams(_reviews(spark, root))
 
 
 def word_ngrams(spark: SparkSession, root: str) -> DataFrame:
+    """Word unigram and bigram counts of each review."""
     return text.word_ngrams(_reviews(spark, root))
 
 
 def review_tfidf(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed tf-idf weights of character and word terms per review, each block L2-normalised."""
     return text.tfidf(_reviews(spark, root))
 
 

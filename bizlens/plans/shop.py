@@ -34,51 +34,63 @@ def delivered_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shop_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of shoppers, orders and delivered orders."""
     return shop.shop_overview(read_table(spark, root, "shoppers"), read_table(spark, root, "shop_orders"))
 
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue and units per product category, highest revenue first."""
     return shop.revenue_by_category(_product_totals(spark, root))
 
 
 def city_avg_check(spark: SparkSession, root: str, above: float = 20000) -> DataFrame:
+    """Cities whose average delivered order value exceeds ``above``, highest first."""
     return shop.city_avg_check(_order_totals(spark, root), read_table(spark, root, "shoppers"), above)
 
 
 def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` shoppers with the highest delivered revenue."""
     return shop.top_customers(_order_totals(spark, root), read_table(spark, root, "shoppers"), k)
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders and revenue per month."""
     return shop.monthly_revenue(_order_totals(spark, root))
 
 
 def monthly_avg_check(spark: SparkSession, root: str) -> DataFrame:
+    """Mean delivered order value per month, from per-order totals."""
     return shop.monthly_avg_check(_order_totals(spark, root))
 
 
 def product_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Rank and share of each sold product within its category."""
     return shop.product_rank(_product_totals(spark, root))
 
 
 def cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly delivered revenue with its running total."""
     return shop.cumulative_revenue(_order_totals(spark, root))
 
 
 def repeat_rate(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
+    """Share of customers with a delivered order who have at least ``min_orders``."""
     return shop.repeat_rate(read_table(spark, root, "shop_orders"), min_orders)
 
 
 def monthly_cancel_rate(spark: SparkSession, root: str) -> DataFrame:
+    """All orders, cancelled orders and the cancelled percentage per month."""
     return shop.monthly_cancel_rate(read_table(spark, root, "shop_orders"))
 
 
 def period_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total delivered revenue and the unweighted mean of monthly average checks."""
     totals = _order_totals(spark, root)
     return shop.period_totals(shop.monthly_revenue(totals), shop.monthly_avg_check(totals))
 
 
 def approx_monthly_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly delivered revenue with a sketch estimate of distinct orders."""
     return shop.approx_monthly_orders(_sales(spark, root))
 
 

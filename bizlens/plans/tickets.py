@@ -35,22 +35,27 @@ def clean_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticket_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Nine headline service metrics over the cleaned export."""
     return service.ticket_summary(_cleaned(spark, root))
 
 
 def tickets_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Closed tickets per department: count, mean hours, SLA percent, mean rating."""
     return service.tickets_by_department(_cleaned(spark, root))
 
 
 def tickets_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """All tickets per request type with their mean rating."""
     return service.tickets_by_type(_cleaned(spark, root))
 
 
 def tickets_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets opened per Monday-to-Sunday week, empty weeks as zero."""
     return service.tickets_by_week(_cleaned(spark, root))
 
 
 def approx_median_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median resolution hours per department and overall."""
     return service.approx_median_resolution(_cleaned(spark, root))
 
 

@@ -17,8 +17,14 @@ from bizlens.streaming.common import complete_aggregate, stream_table, table_sou
 
 
 def _clean_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """Cleaned tickets from the stream, exact copies dropped across batches.
+
+    The deduplication state holds a 32-byte digest of each distinct raw row rather
+    than the row itself.
+    """
     raw = stream_table(spark, source, "ticket_export", max_files)
-    return cleaning.clean(cleaning.dedupe_rows(raw))
+    keyed = raw.withColumn("_row", cleaning.row_digest(raw, cleaning.RAW_COLUMNS))
+    return cleaning.clean(keyed.dropDuplicates(["_row"]).drop("_row"))
 
 
 def week_counts_stream(

@@ -114,3 +114,11 @@ def test_sla_report_publishes_tables(spark, root, tmp_path):
     assert first == second
     for name in ("audit", "summary", "by_department", "by_type", "by_week"):
         assert spark.read.parquet(f"{out}/{name}").count() > 0
+
+
+def test_row_digest_distinguishes_null_empty_and_padding(spark):
+    # made-up rows for the test
+    rows = [(1, None, "a"), (1, "", "a"), (1, " ", "a"), (1, None, "a"), (1, "a", None)]
+    df = spark.createDataFrame(rows, "id bigint, x string, y string")
+    digests = [r[0] for r in df.select(cleaning.row_digest(df)).collect()]
+    assert len(set(digests)) == 4 and digests[0] == digests[3]
