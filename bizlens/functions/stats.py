@@ -37,15 +37,21 @@ def two_sided_p(z: Column) -> Column:
     return erfc(F.abs(z) / F.lit(math.sqrt(2.0)))
 
 
-def erfc_sql(x: str) -> str:
-    """SQL for erfc(x), x ≥ 0, by a Chebyshev fit (relative error below 1.2e-7).
+def erfc_sql(x: str, terms: int = 80) -> str:
+    """SQL for erfc(x), x ≥ 0, accurate to about 1e-15, for engines without an error function.
 
-    For engines without an error function, to state expected values in tests.
+    Below 3 it uses erf(x) = 2/√π · x·e^(−x²) · Σ (2x²)^n / (1·3·…·(2n+1)), a series of
+    positive terms; from 3 on, the continued fraction
+    erfc(x) = e^(−x²)/√π / (x + (1/2)/(x + 1/(x + (3/2)/(x + …)))).
+    Both are written out to a fixed depth, to state expected values in tests.
     """
-    t = f"(1.0 / (1.0 + 0.5 * ({x})))"
-    coefficients = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-                    0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
-    poly = f"{coefficients[-1]}"
-    for c in reversed(coefficients[:-1]):
-        poly = f"({c} + {t} * {poly})"
-    return f"({t} * exp(-({x}) * ({x}) + {poly}))"
+    two_x2 = f"(2.0 * ({x}) * ({x}))"
+    series = "1.0"
+    for n in range(terms, 0, -1):
+        series = f"(1.0 + {two_x2} / {2 * n + 1}.0 * {series})"
+    erf = f"(1.1283791670955126 * ({x}) * exp(-({x}) * ({x})) * {series})"
+    fraction = f"({x})"
+    for k in range(terms, 0, -1):
+        fraction = f"(({x}) + {k / 2!r} / {fraction})"
+    tail = f"(exp(-({x}) * ({x})) / 1.7724538509055159 / {fraction})"
+    return f"(CASE WHEN ({x}) < 3.0 THEN 1.0 - {erf} ELSE {tail} END)"

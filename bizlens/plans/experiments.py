@@ -80,11 +80,15 @@ z AS (SELECT *, CASE WHEN q > 0 AND q < 1
       FROM r)
 """
 
+_P_SQL = f"""
+zx AS (SELECT *, abs(z) / {_SQRT2} AS x FROM z),
+pv AS (SELECT *, {erfc_sql('x')} AS p_value FROM zx)
+"""
+
 PROPORTION_ZTEST_SQL = f"""
-WITH {_ARMS_SQL}
-SELECT experiment, z, {erfc_sql(f'abs(z) / {_SQRT2}')} AS p_value,
-       {erfc_sql(f'abs(z) / {_SQRT2}')} < 0.05 AS significant
-FROM z ORDER BY experiment
+WITH {_ARMS_SQL}, {_P_SQL}
+SELECT experiment, z, p_value, p_value < 0.05 AS significant
+FROM pv ORDER BY experiment
 """
 
 UPLIFT_INTERVAL_SQL = f"""
@@ -121,19 +125,20 @@ t AS (SELECT experiment, CAST(x_c AS DOUBLE) AS a, CAST(n_c - x_c AS DOUBLE) AS
              CAST(x_t AS DOUBLE) AS c, CAST(n_t - x_t AS DOUBLE) AS d FROM z),
 k AS (SELECT experiment, CASE WHEN (a + b) * (c + d) * (a + c) * (b + d) > 0
              THEN (a + b + c + d) * (a * d - b * c) * (a * d - b * c) / ((a + b) * (c + d) * (a + c) * (b + d)) END AS chi2
-      FROM t)
-SELECT experiment, chi2, {erfc_sql(f'sqrt(chi2) / {_SQRT2}')} AS p_value FROM k ORDER BY experiment
+      FROM t),
+kx AS (SELECT *, sqrt(chi2) / {_SQRT2} AS x FROM k)
+SELECT experiment, chi2, {erfc_sql('x')} AS p_value FROM kx ORDER BY experiment
 """
 
 AB_TEST_REPORT_SQL = f"""
-WITH {_ARMS_SQL}
+WITH {_ARMS_SQL}, {_P_SQL}
 SELECT experiment, n_c AS n_control, n_t AS n_test, p_c AS rate_control, p_t AS rate_test, z,
-       {erfc_sql(f'abs(z) / {_SQRT2}')} AS p_value, {erfc_sql(f'abs(z) / {_SQRT2}')} < 0.05 AS significant,
+       p_value, p_value < 0.05 AS significant,
        diff, diff - {_Z} * se AS ci_low, diff + {_Z} * se AS ci_high,
        CASE WHEN p_c <> 0 THEN diff / p_c END AS uplift,
        CASE WHEN n_c IS NOT NULL AND p_c <> 0 THEN {_K} * p_c * (1 - p_c) / ((0.15 * p_c) * (0.15 * p_c)) END
          AS required_n
-FROM z ORDER BY experiment
+FROM pv ORDER BY experiment
 """
 
 
@@ -150,8 +155,10 @@ s AS (SELECT e.experiment, max(CASE WHEN a."group" = 'control' THEN a.n END) AS
              max(CASE WHEN a."group" = 'test' THEN a.n END) AS n_t
       FROM e LEFT JOIN a ON a.experiment = e.experiment GROUP BY e.experiment),
 k AS (SELECT *, CAST(n_c + n_t AS DOUBLE) AS tot,
-             CASE WHEN n_c + n_t > 0 THEN CAST(n_c - n_t AS DOUBLE) ^ 2 / (n_c + n_t) END AS chi2 FROM s)
+             CASE WHEN n_c + n_t > 0 THEN CAST(n_c - n_t AS DOUBLE) ^ 2 / (n_c + n_t) END AS chi2 FROM s),
+kx AS (SELECT *, sqrt(chi2) / {_SQRT2} AS x FROM k),
+kp AS (SELECT *, {erfc_sql('x')} AS p_value FROM kx)
 SELECT experiment, n_c AS n_control, n_t AS n_test, n_c / tot AS control_share, chi2,
-       {erfc_sql(f'sqrt(chi2) / {_SQRT2}')} AS p_value, {erfc_sql(f'sqrt(chi2) / {_SQRT2}')} < 0.001 AS mismatch
-FROM k ORDER BY experiment
+       p_value, p_value < 0.001 AS mismatch
+FROM kp ORDER BY experiment
 """
