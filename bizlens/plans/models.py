@@ -1,14 +1,16 @@
 """Model jobs: the boosted default model and its reports, and the review text classifiers.
 
 Fitting the boosted model is the slowest step of the library (one distributed pass
-per tree level and iteration). Fitted models are therefore kept per process for
-identical inputs and parameters: the scoring, importance, saving and training jobs
-over the same table share one fit. The key includes the input's modification time,
-so a changed table is fitted again.
+per tree level and iteration). Fitted models are therefore reused for identical
+inputs and parameters: kept in memory per process, and saved once under the shared
+checkpoint folder so that other processes load instead of refitting. The key
+includes the input's modification time, so a changed table is fitted again.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,7 +22,7 @@ from bizlens.operators import evaluation as ev
 from bizlens.operators import models, sampling
 from bizlens.operators.scoring import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from bizlens.plans.reviews import TARGETS
-from bizlens.session import run_dir
+from bizlens.session import run_dir, shared_dir
 from bizlens.sources.store import replace_tables
 from bizlens.sources.tables import read_table, table_path
 
@@ -29,13 +31,44 @@ _FITTED: OrderedDict = OrderedDict()
 _KEEP = 4
 
 
-def _modified(spark: SparkSession, path: str) -> int:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    fs, hpath = _fs(spark, path)
     return int(fs.getFileStatus(hpath).getModificationTime())
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    return str(fs.makeQualified(hpath))
+
+
+def _saved_model_path(spark: SparkSession, key: tuple) -> str:
+    digest = hashlib.sha256(repr(key).encode("utf-8")).hexdigest()[:32]
+    return f"{shared_dir(spark)}/bizlens/fitted-models/{digest}"
+
+
+def _load_saved(spark: SparkSession, path: str) -> PipelineModel | None:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    return PipelineModel.load(path)
+
+
+def _save_once(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save to a private folder, then move it into place unless another run got there first."""
+    staging = f"{path}.{uuid.uuid4().hex}.tmp"
+    model.write().save(staging)
+    fs, target = _fs(spark, path)
+    _, source = _fs(spark, staging)
+    if not fs.exists(target):
+        fs.rename(source, target)
+
+
 def _split(spark: SparkSession, root: str, test: float = 0.25, seed: int = 42) -> DataFrame:
     apps = read_table(spark, root, "credit_applications")
     return sampling.stratified_split(apps, "application_id", "default", test, seed)
@@ -70,17 +103,21 @@ def boosted_model(spark: SparkSession, root: str, **params) -> tuple[PipelineMod
     """
     settings = {**BOOSTED, **params}
     path = table_path(root, "credit_applications")
-    key = (id(spark.sparkContext), path, _modified(spark, path), tuple(sorted(settings.items())))
+    key = (_qualified(spark, path), _modified(spark, path), tuple(sorted(settings.items())))
     split = _split(spark, root, seed=settings["seed"])
     if key in _FITTED:
         _FITTED.move_to_end(key)
         return _FITTED[key], split
-    train = sampling.class_weights(split.where(F.col("split") == "train"), "default").withColumn(
-        "label", F.col("default").cast("double")
-    )
-    train = models.for_iterations(train, train.count())
-    model = models.fit_boosted(train, **settings)
-    train.unpersist()
+    saved_at = _saved_model_path(spark, key)
+    model = _load_saved(spark, saved_at)
+    if model is None:
+        train = sampling.class_weights(split.where(F.col("split") == "train"), "default").withColumn(
+            "label", F.col("default").cast("double")
+        )
+        train = models.for_iterations(train, train.count())
+        model = models.fit_boosted(train, **settings)
+        train.unpersist()
+        _save_once(spark, model, saved_at)
     _FITTED[key] = model
     while len(_FITTED) > _KEEP:
         _FITTED.popitem(last=False)
