@@ -7,7 +7,6 @@ fresh sub-folder, so a job never touches data it did not create.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,21 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base}/bizlens/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded copy.
-
-    A reliable checkpoint survives the loss of executors, unlike a local one.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The path of a fresh folder for one run of ``job``, which the job's writers create."""
+    return f"{shared_dir(spark)}/bizlens/{job}/{uuid.uuid4().hex}"
 
 
 def spread(df: DataFrame) -> DataFrame:
