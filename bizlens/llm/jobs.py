@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import byte_pieces, chat, packing, repetition, shards, token_counts, token_files
+from bizlens.llm import byte_pieces, chat, line_copies, packing, repetition, shards, token_counts, token_files
 from bizlens.llm.vocabulary import vocabulary_path
 from bizlens.session import run_dir
 
@@ -69,6 +69,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return repetition.quality(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
 
 
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all documents, numbered from 0, that nearly repeat an earlier line."""
+    found = line_copies.similar_lines(_table(spark, root, "documents"))
+    return found.select(F.col("doc").alias("doc_id"), "line")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations for training, and read turns and loss text back from the result as digests."""
     formatted = chat.format_conversations(turns, vocabulary_path("byte_bpe_50k.json"))
