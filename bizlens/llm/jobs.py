@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import byte_pieces, chat, line_copies, packing, repetition, shards, token_counts, token_files
+from bizlens.llm import byte_pieces, chat, line_copies, near_documents, near_vectors, packing, repetition, shards, token_counts, token_files
 from bizlens.llm.vocabulary import vocabulary_path
 from bizlens.session import run_dir
 
@@ -75,6 +75,17 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("doc").alias("doc_id"), "line")
 
 
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """How many vectors of the same label each vector nearly equals, and the group that these links make."""
+    return near_vectors.link_vectors(_table(spark, root, "embeddings"))
+
+
+def near_documents_grouped(spark: SparkSession, root: str) -> DataFrame:
+    """The group of nearly equal documents that each document belongs to, and whether it stays."""
+    found = near_documents.near_groups(_table(spark, root, "documents"))
+    return found.select(F.col("doc").alias("doc_id"), F.col("group").alias("group_id"), "kept")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations for training, and read turns and loss text back from the result as digests."""
     formatted = chat.format_conversations(turns, vocabulary_path("byte_bpe_50k.json"))

@@ -18,44 +18,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.llm.arrow import slices, texts
+from bizlens.llm.counts import SLOTS, hashed_counts, slot
 from bizlens.llm.words import mix, scan
 from bizlens.session import run_dir
 
 SIMILARITY = 0.8
 MIN_WORDS = 5  # distinct words; shorter lines are headings and the like, and stay
-SLOTS = 1 << 20  # of the table that counts words; its size doesn't depend on the data
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(44)).astype(np.int64)
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(8)).astype(np.uint32).view(np.int32)
 
 
 def word_frequencies(docs: DataFrame, text: str) -> np.ndarray:
     """How frequent words are, as a level from 0 (rare) for each hash slot.
 
     Words that share a slot count together. That can only make the order by rarity less
-    apt; it stays one order for all lines. Partial tables are added up in a tree.
+    apt; it stays one order for all lines.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for part in slices(batches, text):
-            total += np.bincount(_slot(scan([t.encode() for t in texts(part, text)]).hash), minlength=SLOTS)
-        yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for counts in (c for b in batches for c in b.column("counts").to_pylist()):
-            total += np.frombuffer(counts, np.int64)
-        yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
-
-    parts = docs.rdd.getNumPartitions()
-    tables = docs.select(text).mapInArrow(count, "counts binary")
-    while parts > 8:
-        parts = -(-parts // 8)
-        tables = tables.repartition(parts).mapInArrow(add, "counts binary")
-    total = sum((np.frombuffer(r["counts"], np.int64) for r in tables.collect()), np.zeros(SLOTS, np.int64))
-    return (4 * np.log2(total + 1)).astype(np.uint8)
+    counts = hashed_counts(docs, text, lambda found: scan(found).hash)
+    return (4 * np.log2(counts + 1)).astype(np.uint8)
 
 
 def _sets(texts: list[bytes], level: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -63,7 +45,7 @@ def _sets(texts: list[bytes], level: np.ndarray) -> tuple[np.ndarray, ...]:
     words = scan(texts)
     breaks = np.cumsum(words.data == 10)
     line = breaks[words.start] if len(words.start) else words.start
-    by = np.lexsort((words.hash, level[_slot(words.hash)], line))
+    by = np.lexsort((words.hash, level[slot(words.hash)], line))
     found, line, text = words.hash[by], line[by], words.text[by]
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (line[1:] != line[:-1])
@@ -83,7 +65,7 @@ def describe_lines(texts: list[bytes], level: np.ndarray, similarity: float) ->
     key = mix(np.add.reduceat(mix(found), begins)).view(np.int64)
     parity = np.bitwise_xor.reduceat(np.uint64(1) << (found & np.uint64(63)), begins).view(np.int64)
     rare = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
-    short = (found >> np.uint64(8)).astype(np.uint32).view(np.int32)
+    short = _short(found)
     keep = np.flatnonzero(size >= MIN_WORDS)
     return {
         "text": text[keep], "line": number[keep], "words": key[keep], "size": size[keep], "parity": parity[keep],
@@ -91,37 +73,43 @@ def describe_lines(texts: list[bytes], level: np.ndarray, similarity: float) ->
     }
 
 
-def _rare_words(lines: DataFrame, side: str) -> DataFrame:
-    """A row for each rare word of each line, columns named for one side of a join."""
-    rare = lines.select("*", F.posexplode("rare").alias("place", "word")).drop("rare")
-    return rare.select(*[F.col(c).alias(f"{c}_{side}") for c in rare.columns])
+def _rare_words(lines: DataFrame) -> DataFrame:
+    """A row for each rare word of each line."""
+    return lines.select("*", F.posexplode("rare").alias("place", "word")).drop("rare")
 
 
 def _may_match(similarity: float) -> Column:
     """What every two lines that match fulfil, for one of the rare words that they share."""
-    both = F.col("size_a") + F.col("size_b")
+    both = F.col("a.size") + F.col("b.size")
     needed = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
-    shared = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    return (shared >= needed) & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= both - 2 * needed)
+    shared = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return (shared >= needed) & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= both - 2 * needed)
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add ``all``, the hashes of all words, to ``wanted`` lines of ``docs``."""
+def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``words`` and ``all``, short hashes of all words, for the ``wanted`` lines of ``docs``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = np.zeros(SLOTS, np.uint8)
         for part in slices(batches, "text"):
             whole = [t.encode().split(b"\n") for t in texts(part, "text")]
-            lines = [t[r["line"]] for t, at in zip(whole, part.column("lines").to_pylist()) for r in at]
-            keys = [r["words"] for at in part.column("lines").to_pylist() for r in at]
-            found, begins, _, _ = _sets(lines, nothing)
-            held = pa.ListArray.from_arrays(pa.array(np.r_[begins, len(found)], pa.int32()), pa.array(found.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), held], ["words", "all"])
+            asked = part.column("lines").to_pylist()
+            found, begins, _, _ = _sets([t[r["line"]] for t, at in zip(whole, asked) for r in at], nothing)
+            keys = pa.array([r["words"] for at in asked for r in at], pa.int64())
+            held = pa.ListArray.from_arrays(pa.array(np.r_[begins, len(found)], pa.int32()), pa.array(_short(found)))
+            yield pa.RecordBatch.from_arrays([keys, held], ["words", "all"])
 
     by_text = wanted.groupBy("at.doc", "at.row").agg(F.collect_list(F.struct("at.line", "words")).alias("lines"))
-    texts_once = docs.join(by_text, docs["row"].eqNullSafe(by_text["row"]) & docs["doc"].eqNullSafe(by_text["doc"]))
-    sets = texts_once.select("text", "lines").mapInArrow(cut, "words long, all array<long>")
-    return wanted.join(sets.dropDuplicates(["words"]), "words")
+    found = docs.join(by_text, (docs["row"] == by_text["row"]) & docs["doc"].eqNullSafe(by_text["doc"]))
+    return found.select("text", "lines").mapInArrow(cut, "words long, all array<int>")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``words`` of the later lines of those ``pairs`` (``a`` earlier than ``b``) that do match."""
+    a, b = (sets.select(F.col("words").alias(side), F.col("all").alias(f"all_{side}")) for side in "ab")
+    shared, both = F.size(F.array_intersect("all_a", "all_b")), F.size("all_a") + F.size("all_b")
+    alike = shared >= F.lit(similarity) * (both - shared) - 1e-9
+    return pairs.distinct().join(a, "a").join(b, "b").where(alike).select(F.col("b").alias("words")).distinct()
 
 
 def similar_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,24 +139,33 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "d
     described.write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
 
-    sets = lines.groupBy("words").agg(
-        F.min(F.struct("doc", "row", "line")).alias("at"), *[F.first(c).alias(c) for c in ("size", "parity", "rare")]
-    )
-    slim = sets.select("words", "size", "parity", "rare")
-    near = _rare_words(slim, "a").join(
-        _rare_words(slim, "b"), (F.col("word_a") == F.col("word_b")) & (F.col("words_a") != F.col("words_b")) & _may_match(similarity), "left_semi"
-    )
-    wanted = sets.join(near.select(F.col("words_a").alias("words")).distinct(), "words")
-    _full_sets(docs, wanted).write.parquet(f"{folder}/near")
+    lines.groupBy("words").agg(
+        F.min(F.struct("doc", "row", "line")).alias("at"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("size", "parity", "rare")]
+    ).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
 
+    rare = _rare_words(sets.select("words", "size", "parity", "rare"))
+    same_word, may_match = F.col("a.word") == F.col("b.word"), _may_match(similarity)
+    other = F.col("a.words") != F.col("b.words")
+    near = rare.alias("a").join(rare.alias("b"), same_word & other & may_match, "left_semi").select("words").distinct()
+    sets.join(near, "words").write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    shared = F.size(F.array_intersect("all_a", "all_b"))
-    matched = _rare_words(near, "b").join(
-        _rare_words(near, "a"),
-        (F.col("word_a") == F.col("word_b")) & (F.col("at_a") < F.col("at_b")) & _may_match(similarity)
-        & (shared >= F.lit(similarity) * (F.col("size_a") + F.col("size_b") - shared) - 1e-9), "left_semi",
-    )
-    later = matched.select(F.col("words_b").alias("words"), F.lit(True).alias("matched")).distinct()
+    _word_sets(docs, near).write.parquet(f"{folder}/word-sets")
+    full = spark.read.parquet(f"{folder}/word-sets")
+
+    # Most lines match the earliest or the most frequent line with the same rare word. Only the others are held
+    # against all earlier lines, so that a large group of similar lines doesn't give a row for each pair.
+    rare = _rare_words(near).repartition("word")  # dealt once for both the heads and the join
+    whole = F.struct("at", "words", "size", "parity", "place")
+    heads = rare.groupBy("word").agg(F.min(whole).alias("first"), F.max_by(whole, "copies").alias("common"))
+    heads = heads.select("word", F.explode(F.array("first", "common")).alias("head")).select("word", "head.*")
+    pair = F.col("a.words").alias("a"), F.col("b.words").alias("b")
+    earlier = same_word & (F.col("a.at") < F.col("b.at")) & may_match
+    _verified(heads.alias("a").join(rare.alias("b"), earlier).select(*pair), full, similarity).write.parquet(f"{folder}/matched")
+    matched = spark.read.parquet(f"{folder}/matched")
+    rest = rare.join(matched, "words", "left_anti")
+    matched = matched.union(_verified(rare.alias("a").join(rest.alias("b"), earlier).select(*pair), full, similarity))
+    later = matched.select("words", F.lit(True).alias("matched")).distinct()
     first = sets.select("words", "at").join(later, "words", "left")
     found = lines.select("doc", "row", "line", "words").join(first, "words")
     return found.where(F.col("matched") | (F.struct("doc", "row", "line") > F.col("at"))).select("doc", "row", "line")
