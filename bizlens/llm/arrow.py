@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text that is worked on at once in one Python worker.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

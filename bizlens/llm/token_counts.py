@@ -23,7 +23,7 @@ from bizlens.llm.arrow import slices, texts
 from bizlens.llm.pretokens import distinct, pretokens
 from bizlens.llm.vocabulary import Remembered, ship
 
-TRANSITIONS = 3_000_000  # compiled ones that a worker keeps; beyond it they are compiled anew
+TRANSITIONS = 400_000  # compiled ones that a worker keeps; beyond it they are compiled anew
 NEVER = 1 << 60
 
 

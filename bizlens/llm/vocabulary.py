@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from bizlens.llm.words import Pieces, scan
 
 # Pieces that a worker remembers; beyond it the memory is emptied and filled anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 # Longer pieces are encoded but not remembered.
 LONGEST_REMEMBERED = 64
 

@@ -42,17 +42,16 @@ def _byte_values() -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=8)
-def powers(n: int, base: int = _BASE) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1, modulo 2**64."""
-    out = np.full(n, np.uint64(base))
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+_powers: dict[bool, np.ndarray] = {}
 
 
 def powers_up_to(n: int, inverse: bool = False) -> np.ndarray:
-    """At least n powers of the hash base (or of its inverse); lengths are rounded up so that few tables are made."""
-    return powers(1 << max(16, n.bit_length()), pow(_BASE, -1, 1 << 64) if inverse else _BASE)
+    """At least n powers of the hash base, or of its inverse, modulo 2**64. The longest table asked for is kept."""
+    if len(_powers.get(inverse, ())) < n:
+        table = np.full(1 << max(16, (n - 1).bit_length()), np.uint64(pow(_BASE, -1, 1 << 64) if inverse else _BASE))
+        table[0] = 1
+        _powers[inverse] = np.multiply.accumulate(table, out=table)
+    return _powers[inverse]
 
 
 @dataclass
