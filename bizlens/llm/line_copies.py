@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bizlens.llm.arrow import slices, texts
 from bizlens.llm.counts import SLOTS, hashed_counts, slot
+from bizlens.llm.stored import stored
 from bizlens.llm.words import mix, scan
 from bizlens.session import run_dir
 
@@ -136,22 +137,18 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "d
 
     folder = run_dir(spark, "lines")
     described = docs.mapInArrow(describe, "doc long, row long, line int, words long, size long, parity long, rare array<int>")
-    described.write.parquet(f"{folder}/lines")
-    lines = spark.read.parquet(f"{folder}/lines")
-
-    lines.groupBy("words").agg(
+    lines = stored(described, f"{folder}/lines")
+    sets = lines.groupBy("words").agg(
         F.min(F.struct("doc", "row", "line")).alias("at"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("size", "parity", "rare")]
-    ).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    )
+    sets = stored(sets, f"{folder}/sets")
 
     rare = _rare_words(sets.select("words", "size", "parity", "rare"))
     same_word, may_match = F.col("a.word") == F.col("b.word"), _may_match(similarity)
     other = F.col("a.words") != F.col("b.words")
     near = rare.alias("a").join(rare.alias("b"), same_word & other & may_match, "left_semi").select("words").distinct()
-    sets.join(near, "words").write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near")
-    _word_sets(docs, near).write.parquet(f"{folder}/word-sets")
-    full = spark.read.parquet(f"{folder}/word-sets")
+    near = stored(sets.join(near, "words"), f"{folder}/near")
+    full = stored(_word_sets(docs, near), f"{folder}/word-sets")
 
     # Most lines match the earliest or the most frequent line with the same rare word. Only the others are held
     # against all earlier lines, so that a large group of similar lines doesn't give a row for each pair.
@@ -161,14 +158,14 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "d
     heads = heads.select("word", F.explode(F.array("first", "common")).alias("head")).select("word", "head.*")
     pair = F.col("a.words").alias("a"), F.col("b.words").alias("b")
     earlier = same_word & (F.col("a.at") < F.col("b.at")) & may_match
-    _verified(heads.alias("a").join(rare.alias("b"), earlier).select(*pair), full, similarity).write.parquet(f"{folder}/matched")
-    matched = spark.read.parquet(f"{folder}/matched")
+    matched = stored(_verified(heads.alias("a").join(rare.alias("b"), earlier).select(*pair), full, similarity), f"{folder}/matched")
     rest = rare.join(matched, "words", "left_anti")
     matched = matched.union(_verified(rare.alias("a").join(rest.alias("b"), earlier).select(*pair), full, similarity))
     later = matched.select("words", F.lit(True).alias("matched")).distinct()
     first = sets.select("words", "at").join(later, "words", "left")
     found = lines.select("doc", "row", "line", "words").join(first, "words")
-    return found.where(F.col("matched") | (F.struct("doc", "row", "line") > F.col("at"))).select("doc", "row", "line")
+    found = found.where(F.col("matched") | (F.struct("doc", "row", "line") > F.col("at"))).select("doc", "row", "line")
+    return stored(found, f"{folder}/found")
 
 
 def drop_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from bizlens.llm.arrow import slices, texts
 from bizlens.llm.counts import hashed_counts, slot
 from bizlens.llm.graph import components, forest
+from bizlens.llm.stored import stored
 from bizlens.llm.words import mix, scan
 from bizlens.session import run_dir
 
@@ -164,19 +165,16 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc
     names = ["doc", "row", "same", "bands"]
     keyed = docs.withColumn("same", F.unhex(F.md5("text")))
     signed = keyed.mapInArrow(sign, "doc long, row long, same binary, bands array<long>")
-    signed.withColumn("n", F.monotonically_increasing_id()).write.parquet(f"{folder}/signed")
-    signed = spark.read.parquet(f"{folder}/signed")
+    signed = stored(signed.withColumn("n", F.monotonically_increasing_id()), f"{folder}/signed")
 
     distinct = signed.groupBy("same").agg(F.min(F.struct("n", "doc", "row", "bands")).alias("first")).select("same", "first.*")
-    distinct.write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
+    distinct = stored(distinct, f"{folder}/distinct")
 
     # Close copies agree in several bands: of buckets with the same members, one is enough.
     members = distinct.select("n", F.posexplode("bands").alias("band", "value"))
     held = members.groupBy("band", "value").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("n")).alias("members"), F.sum("n").alias("sum"))
     once = held.where("size > 1").groupBy("size", "members", "sum").agg(F.min(F.struct("band", "value")).alias("bucket"))
-    members.join(once.select("bucket.*", "size"), ["band", "value"]).write.parquet(f"{folder}/buckets")
-    buckets = spark.read.parquet(f"{folder}/buckets")
+    buckets = stored(members.join(once.select("bucket.*", "size"), ["band", "value"]), f"{folder}/buckets")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE):
@@ -188,8 +186,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc
 
     wanted = distinct.join(buckets.select("n").distinct(), "n").select("n", "doc", "row")
     found = docs.join(wanted, (docs["row"] == wanted["row"]) & docs["doc"].eqNullSafe(wanted["doc"]))
-    found.select("n", "text").mapInArrow(cut, "n long, runs array<int>").dropDuplicates(["n"]).write.parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
+    runs = stored(found.select("n", "text").mapInArrow(cut, "n long, runs array<int>").dropDuplicates(["n"]), f"{folder}/runs")
 
     # A bucket is split into tiles, and each pair of tiles is compared on its own. Only a tree of links is passed on.
     tiles = F.ceil(F.col("size") / TILE).cast("int")
