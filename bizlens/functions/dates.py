@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Year-first and day-first minute timestamps; fields may lack leading zeros.
-ISO_MINUTE = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
-DAY_FIRST_MINUTE = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{1,2})$"
+ISO_MINUTE = r"\A(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})\z"
+DAY_FIRST_MINUTE = r"\A(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
 
 def _fields(c: Column, pattern: str, order: tuple[int, int, int, int, int]) -> Column:

@@ -18,7 +18,7 @@ RAW_COLUMNS = ("ticket_id", "created", "closed", "department", "type", "status",
 UNASSIGNED = "Не назначен"  # label for tickets without an operator ("not assigned")
 SLA_HOURS = 24
 # A rating counts only when the raw value is exactly one digit.
-RATING_PATTERN = r"^[0-9]$"
+RATING_PATTERN = r"\A[0-9]\z"
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

@@ -1,17 +1,12 @@
 """Model jobs: the boosted default model and its reports, and the review text classifiers.
 
-Fitting the boosted model is the slowest step of the library (one distributed pass
-per tree level and iteration). Fitted models are therefore reused for identical
-inputs and parameters: kept in memory per process, and saved once under the shared
-checkpoint folder so that other processes load instead of refitting. The key
-includes the input's modification time, so a changed table is fitted again.
+Fitting the boosted model is the slowest step of the library (one distributed pass per tree
+level and iteration). Every job fits it anew on the current table, unless ``model_path``
+names a saved one.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -22,51 +17,11 @@ from bizlens.operators import evaluation as ev
 from bizlens.operators import models, sampling
 from bizlens.operators.scoring import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from bizlens.plans.reviews import TARGETS
-from bizlens.session import run_dir, shared_dir
+from bizlens.session import run_dir
 from bizlens.sources.store import replace_tables
-from bizlens.sources.tables import read_table, table_path
+from bizlens.sources.tables import read_table
 
 BOOSTED = {"iterations": 300, "depth": 4, "rate": 0.05, "seed": 42}
-_FITTED: OrderedDict = OrderedDict()
-_KEEP = 4
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _modified(spark: SparkSession, path: str) -> int:
-    fs, hpath = _fs(spark, path)
-    return int(fs.getFileStatus(hpath).getModificationTime())
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs(spark, path)
-    return str(fs.makeQualified(hpath))
-
-
-def _saved_model_path(spark: SparkSession, key: tuple) -> str:
-    digest = hashlib.sha256(repr(key).encode("utf-8")).hexdigest()[:32]
-    return f"{shared_dir(spark)}/bizlens/fitted-models/{digest}"
-
-
-def _load_saved(spark: SparkSession, path: str) -> PipelineModel | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    return PipelineModel.load(path)
-
-
-def _save_once(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save to a private folder, then move it into place unless another run got there first."""
-    staging = f"{path}.{uuid.uuid4().hex}.tmp"
-    model.write().save(staging)
-    fs, target = _fs(spark, path)
-    _, source = _fs(spark, staging)
-    if not fs.exists(target):
-        fs.rename(source, target)
 
 
 def _split(spark: SparkSession, root: str, test: float = 0.25, seed: int = 42) -> DataFrame:
@@ -95,32 +50,18 @@ def encode_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def boosted_model(spark: SparkSession, root: str, **params) -> tuple[PipelineModel, DataFrame]:
-    """The class-weighted boosted model fitted on the training split, and the split.
-
-    Returns ``(model, split)``; fits are reused within the process for the same
-    table version and parameters.
-    """
+def boosted_model(spark: SparkSession, root: str, model_path: str | None = None, **params) -> tuple[PipelineModel, DataFrame]:
+    """The class-weighted boosted model and the split; the model is fitted on the training part or loaded."""
     settings = {**BOOSTED, **params}
-    path = table_path(root, "credit_applications")
-    key = (_qualified(spark, path), _modified(spark, path), tuple(sorted(settings.items())))
     split = _split(spark, root, seed=settings["seed"])
-    if key in _FITTED:
-        _FITTED.move_to_end(key)
-        return _FITTED[key], split
-    saved_at = _saved_model_path(spark, key)
-    model = _load_saved(spark, saved_at)
-    if model is None:
-        train = sampling.class_weights(split.where(F.col("split") == "train"), "default").withColumn(
-            "label", F.col("default").cast("double")
-        )
-        train = models.for_iterations(train, train.count())
-        model = models.fit_boosted(train, **settings)
-        train.unpersist()
-        _save_once(spark, model, saved_at)
-    _FITTED[key] = model
-    while len(_FITTED) > _KEEP:
-        _FITTED.popitem(last=False)
+    if model_path:
+        return PipelineModel.load(model_path), split
+    train = sampling.class_weights(split.where(F.col("split") == "train"), "default").withColumn(
+        "label", F.col("default").cast("double")
+    )
+    train = models.for_iterations(train)
+    model = models.fit_boosted(train, **settings)
+    train.unpersist()
     return model, split
 
 
@@ -133,17 +74,17 @@ def _scores(model: PipelineModel, df: DataFrame, digits: int | None = 3) -> Data
     )
 
 
-def score_applications(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def score_applications(spark: SparkSession, root: str, out: str | None = None, model_path: str | None = None) -> DataFrame:
     """Every application scored by the boosted model (3 dp); the scored table is written."""
     out = out or run_dir(spark, "score_applications")
-    model, split = boosted_model(spark, root)
+    model, split = boosted_model(spark, root, model_path)
     _scores(model, split).write.mode("overwrite").parquet(f"{out}/scored")
     return spark.read.parquet(f"{out}/scored")
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Importance of each of the eight features in percent (1 dp), largest first."""
-    model, _ = boosted_model(spark, root)
+    model, _ = boosted_model(spark, root, model_path)
     rows = models.feature_importance(model)
     df = spark.createDataFrame(rows, "feature string, importance double")
     return df.select("feature", F.round("importance", 1).alias("importance")).orderBy(

@@ -34,15 +34,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read CSV files written by :func:`write_csv` (or any RFC 4180 file) under ``schema``.
+    """Read CSV files with a header (RFC 4180) into the columns of ``schema``, matched by name.
 
-    Malformed rows fail the read instead of being dropped silently.
+    The columns may stand in any order; columns that ``schema`` lacks are left out, and one
+    that the files lack is an error. Malformed rows fail the read instead of being dropped.
     """
-    return (
-        spark.read.options(**_COMMON)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .option("nullValue", "")
-        .schema(schema)
-        .csv(path)
-    )
+    schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    reader = spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST").option("nullValue", "")
+    types = {f.name: f.dataType for f in schema}
+    stored = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in reader.csv(path).columns])
+    return reader.schema(stored).csv(path).select(*[f"`{f.name}`" for f in schema])

@@ -29,7 +29,7 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, source):
-        return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(source)
+        return reader.option("recursiveFileLookup", "true").parquet(source)
     folder, _, file_name = source.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 

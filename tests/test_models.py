@@ -47,21 +47,22 @@ def test_logistic_baseline_quality(spark, root):
 
 
 def test_boosted_model_jobs(spark, root, tmp_path):
-    scored = jobs.score_applications(spark, root, out=str(tmp_path / "scored")).cache()
+    saved = str(tmp_path / "model")
+    reloaded = jobs.saved_model_scoring(spark, root, path=saved)
+    scored = jobs.score_applications(spark, root, out=str(tmp_path / "scored"), model_path=saved).cache()
     apps = spark.read.parquet(f"{root}/credit_applications.parquet")
     assert scored.count() == apps.count() == scored.select("application_id").distinct().count()
     test_ids = jobs.split_applications(spark, root).where("split = 'test'")
     assert _auc(scored.join(test_ids, "application_id"), "default_true", "default_proba") >= 0.65
     assert scored.where("default_proba < 0 OR default_proba > 1").count() == 0
 
-    imp = rows_of(jobs.feature_importance(spark, root))
+    imp = rows_of(jobs.feature_importance(spark, root, model_path=saved))
     assert len(imp) == 8 and abs(sum(v for _, v in imp) - 100) <= 0.5
     rank = [f for f, _ in imp]
     assert rank.index("employment_type") < rank.index("region")
     assert rank.index("existing_loans") < rank.index("region")
 
-    reloaded = jobs.saved_model_scoring(spark, root, path=str(tmp_path / "model"))
-    model, split = jobs.boosted_model(spark, root)
+    model, split = jobs.boosted_model(spark, root, model_path=saved)
     before = models.positive_probability(model, split).select("application_id", F.col("proba").alias("b"))
     joined = reloaded.join(before, "application_id")
     assert joined.count() == apps.count() and joined.where("default_proba <> b").count() == 0
@@ -120,3 +121,23 @@ def test_hashed_features_match_counted_weights(spark):
     hashed = {r.id: sorted(r.features.values.round(12))
               for r in models.fit_text_features(train, hashed_features=1 << 20).transform(train).collect()}
     assert counted == hashed
+
+
+def _applications(spark, n, regions):
+    """Applications made up for the test: those of odd number default."""
+    return spark.range(n).select(
+        F.col("id").alias("application_id"), (30 + F.col("id") % 20).cast("int").alias("age"), (F.col("id") * 100).alias("income"),
+        *[F.lit(3).alias(c) for c in ("experience_years", "credit_history_years", "existing_loans")], F.lit(1000).cast("long").alias("loan_amount"),
+        F.concat(F.lit("region "), F.col("id") % regions).alias("region"), F.lit("employed").alias("employment_type"),
+        (F.col("id") % 2).cast("int").alias("default"),
+    )
+
+
+def test_model_follows_the_table_and_takes_many_categories(spark, tmp_path):
+    path = str(tmp_path / "credit_applications.parquet")
+    _applications(spark, 400, 40).write.parquet(path)
+    first, _ = jobs.boosted_model(spark, str(tmp_path), iterations=2)
+    _applications(spark, 400, 40).withColumn("default", 1 - F.col("default")).write.mode("append").parquet(path)
+    second, split = jobs.boosted_model(spark, str(tmp_path), iterations=2)
+    assert split.count() == 800
+    assert first.stages[-1].toDebugString != second.stages[-1].toDebugString
