@@ -3,7 +3,7 @@
 Two lines match if the Jaccard similarity of their sets of words is at least a threshold.
 The words of a line are ordered by rarity. Lines that match share one of their rarest
 words, so only lines that do are compared. The places of that word, the sizes of the sets
-and a 64-bit parity map of each set then bound the similarity from above and rule out
+and a parity map of each set (64 bits, or 128 for long lines) then bound the similarity from above and rule out
 nearly all other pairs. What is left is verified on the texts. None of the filters loses
 a match.
 """
@@ -25,6 +25,7 @@ from bizlens.session import run_dir
 
 SIMILARITY = 0.8
 MIN_WORDS = 5  # distinct words; shorter lines are headings and the like, and stay
+WIDE_FROM = 64  # distinct words from which a line has a parity map of 128 bits: one of 64 would tell little
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
@@ -58,18 +59,25 @@ def _sets(texts: list[bytes], level: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def describe_lines(texts: list[bytes], level: np.ndarray, similarity: float) -> dict[str, object]:
-    """For each line with enough words: text, line number, a key of its set of words, size, parity map, rarest words."""
+    """For each line with enough words: text, line number, a key of its set of words, size, parity map, rarest words.
+
+    A word flips one bit of 128. ``parity`` is both halves of that map folded into one, and
+    ``wide`` is the upper half, kept for long lines only.
+    """
     found, begins, text, number = _sets(texts, level)
     if not len(begins):
-        return {"text": text, "line": number, "words": [], "size": [], "parity": [], "rare": []}
+        return {"text": text, "line": number, "words": [], "size": [], "parity": [], "wide": [], "rare": []}
     size = np.diff(np.r_[begins, len(found)])
     key = mix(np.add.reduceat(mix(found), begins)).view(np.int64)
-    parity = np.bitwise_xor.reduceat(np.uint64(1) << (found & np.uint64(63)), begins).view(np.int64)
+    bit = np.uint64(1) << (found & np.uint64(63))
+    parity = np.bitwise_xor.reduceat(bit, begins).view(np.int64)
+    wide = np.bitwise_xor.reduceat(np.where(found & np.uint64(64), bit, np.uint64(0)), begins).view(np.int64)
     rare = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
     short = _short(found)
     keep = np.flatnonzero(size >= MIN_WORDS)
     return {
         "text": text[keep], "line": number[keep], "words": key[keep], "size": size[keep], "parity": parity[keep],
+        "wide": np.ma.array(wide[keep], mask=size[keep] < WIDE_FROM),
         "rare": [short[b : b + n] for b, n in zip(begins[keep].tolist(), rare[keep].tolist())],
     }
 
@@ -84,7 +92,9 @@ def _may_match(similarity: float) -> Column:
     both = F.col("a.size") + F.col("b.size")
     needed = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
     shared = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    return (shared >= needed) & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= both - 2 * needed)
+    folded, upper = (F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}")) for c in ("parity", "wide"))
+    different = F.coalesce(F.bit_count(upper) + F.bit_count(folded.bitwiseXOR(upper)), F.bit_count(folded))
+    return (shared >= needed) & (different <= both - 2 * needed)
 
 
 def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -100,7 +110,7 @@ def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             held = pa.ListArray.from_arrays(pa.array(np.r_[begins, len(found)], pa.int32()), pa.array(_short(found)))
             yield pa.RecordBatch.from_arrays([keys, held], ["words", "all"])
 
-    by_text = wanted.groupBy("at.doc", "at.row").agg(F.collect_list(F.struct("at.line", "words")).alias("lines"))
+    by_text = wanted.groupBy("at.doc", "at.row").agg(F.collect_set(F.struct("at.line", "words")).alias("lines"))
     found = docs.join(by_text, (docs["row"] == by_text["row"]) & docs["doc"].eqNullSafe(by_text["doc"]))
     return found.select("text", "lines").mapInArrow(cut, "words long, all array<int>")
 
@@ -125,35 +135,36 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "d
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
     level = spark.sparkContext.broadcast(word_frequencies(docs, "text"))
-    names = ["doc", "row", "line", "words", "size", "parity", "rare"]
+    names = ["doc", "row", "line", "words", "size", "parity", "wide", "rare"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found = describe_lines([t.encode() for t in texts(part, "text")], level.value, similarity)
             at = pa.array(found["text"], pa.int64())
             columns = [part.column("doc").take(at), part.column("row").take(at), pa.array(found["line"], pa.int32())]
-            columns += [pa.array(found[c], pa.int64()) for c in ("words", "size", "parity")]
+            columns += [pa.array(found[c], pa.int64()) for c in ("words", "size", "parity", "wide")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found["rare"], pa.list_(pa.int32()))], names)
 
     folder = run_dir(spark, "lines")
-    described = docs.mapInArrow(describe, "doc long, row long, line int, words long, size long, parity long, rare array<int>")
+    described = docs.mapInArrow(describe, "doc long, row long, line int, words long, size long, parity long, wide long, rare array<int>")
     lines = stored(described, f"{folder}/lines")
     sets = lines.groupBy("words").agg(
-        F.min(F.struct("doc", "row", "line")).alias("at"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("size", "parity", "rare")]
+        F.min(F.struct("doc", "row", "line")).alias("at"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("size", "parity", "wide", "rare")]
     )
     sets = stored(sets, f"{folder}/sets")
 
-    rare = _rare_words(sets.select("words", "size", "parity", "rare"))
+    # Of the rare words of each line, those that a possible match shares.
+    rare = _rare_words(sets.select("words", "size", "parity", "wide", "rare"))
     same_word, may_match = F.col("a.word") == F.col("b.word"), _may_match(similarity)
     other = F.col("a.words") != F.col("b.words")
-    near = rare.alias("a").join(rare.alias("b"), same_word & other & may_match, "left_semi").select("words").distinct()
-    near = stored(sets.join(near, "words"), f"{folder}/near")
-    full = stored(_word_sets(docs, near), f"{folder}/word-sets")
+    met = rare.alias("a").join(rare.alias("b"), same_word & other & may_match, "left_semi")
+    met = stored(met.join(sets.select("words", "at", "copies"), "words"), f"{folder}/met")
+    full = stored(_word_sets(docs, met), f"{folder}/word-sets")
 
     # Most lines match the earliest or the most frequent line with the same rare word. Only the others are held
     # against all earlier lines, so that a large group of similar lines doesn't give a row for each pair.
-    rare = _rare_words(near).repartition("word")  # dealt once for both the heads and the join
-    whole = F.struct("at", "words", "size", "parity", "place")
+    rare = met.repartition("word")  # dealt once for both the heads and the join
+    whole = F.struct("at", "words", "size", "parity", "wide", "place")
     heads = rare.groupBy("word").agg(F.min(whole).alias("first"), F.max_by(whole, "copies").alias("common"))
     heads = heads.select("word", F.explode(F.array("first", "common")).alias("head")).select("word", "head.*")
     pair = F.col("a.words").alias("a"), F.col("b.words").alias("b")

@@ -33,8 +33,11 @@ def test_repeated_lines(spark):
     random.seed(3)
     base = [[random.choice(WORDS) for _ in range(random.randint(3, 25))] for _ in range(30)]
     line = lambda: " ".join(changed(random.choice(base), random.choice([0, 0, 1, 1, 2, 3])))
+    long = [[f"v{n}" for n in random.sample(range(400), size)] for size in (62, 66, 130, 200)]
+    long_lines = [" ".join(changed(words, len(words) * share // 100)) for words in long for share in (0, 5, 9, 11, 13, 20)]
     rows = [(i if i % 17 else None, "\n".join(line() for _ in range(random.randint(0, 6))), "x") for i in range(100)]
     rows += [(7, None, "x"), (8, "", "x"), rows[20]]
+    rows += [(200 + i, text, "x") for i, text in enumerate(long_lines)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, line string")
     seen, expected = [], set()
     keyed = docs.select("doc_id", F.xxhash64("text"), "text").distinct().collect()
