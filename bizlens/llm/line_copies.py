@@ -2,7 +2,8 @@
 
 Two lines match if the Jaccard similarity of their sets of words is at least a threshold.
 The words of a line are ordered by rarity. Lines that match share one of their rarest
-words, so only lines that do are compared. The places of that word, the sizes of the sets
+words, so only lines that do are compared. A line of few words, in which a single word
+makes too much of a difference, matches only lines with the same set. The places of that word, the sizes of the sets
 and a parity map of each set (64 bits, or 128 for long lines) then bound the similarity from above and rule out
 nearly all other pairs. What is left is verified on the texts. None of the filters loses
 a match.
@@ -24,7 +25,6 @@ from bizlens.llm.words import mix, scan
 from bizlens.session import run_dir
 
 SIMILARITY = 0.8
-MIN_WORDS = 5  # distinct words; shorter lines are headings and the like, and stay
 WIDE_FROM = 64  # distinct words from which a line has a parity map of 128 bits: one of 64 would tell little
 
 
@@ -59,7 +59,7 @@ def _sets(texts: list[bytes], level: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def describe_lines(texts: list[bytes], level: np.ndarray, similarity: float) -> dict[str, object]:
-    """For each line with enough words: text, line number, a key of its set of words, size, parity map, rarest words.
+    """For each line that has a word: text, line number, a key of its set of words, size, parity map, rarest words.
 
     A word flips one bit of 128. ``parity`` is both halves of that map folded into one, and
     ``wide`` is the upper half, kept for long lines only.
@@ -74,11 +74,11 @@ def describe_lines(texts: list[bytes], level: np.ndarray, similarity: float) ->
     wide = np.bitwise_xor.reduceat(np.where(found & np.uint64(64), bit, np.uint64(0)), begins).view(np.int64)
     rare = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
     short = _short(found)
-    keep = np.flatnonzero(size >= MIN_WORDS)
+    rare[size < similarity * (size + 1) - 1e-9] = 0  # only an equal set can match
     return {
-        "text": text[keep], "line": number[keep], "words": key[keep], "size": size[keep], "parity": parity[keep],
-        "wide": np.ma.array(wide[keep], mask=size[keep] < WIDE_FROM),
-        "rare": [short[b : b + n] for b, n in zip(begins[keep].tolist(), rare[keep].tolist())],
+        "text": text, "line": number, "words": key, "size": size, "parity": parity,
+        "wide": np.ma.array(wide, mask=size < WIDE_FROM),
+        "rare": [short[b : b + n] for b, n in zip(begins.tolist(), rare.tolist())],
     }
 
 
@@ -172,10 +172,10 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str = "d
     matched = stored(_verified(heads.alias("a").join(rare.alias("b"), earlier).select(*pair), full, similarity), f"{folder}/matched")
     rest = rare.join(matched, "words", "left_anti")
     matched = matched.union(_verified(rare.alias("a").join(rest.alias("b"), earlier).select(*pair), full, similarity))
-    later = matched.select("words", F.lit(True).alias("matched")).distinct()
-    first = sets.select("words", "at").join(later, "words", "left")
-    found = lines.select("doc", "row", "line", "words").join(first, "words")
-    found = found.where(F.col("matched") | (F.struct("doc", "row", "line") > F.col("at"))).select("doc", "row", "line")
+    # Only the first line of a set without an earlier match stays. Looked up by its place, as a set can have many copies.
+    stays = sets.join(matched, "words", "left_anti").select("at.*").alias("b")
+    same_line = F.col("a.doc").eqNullSafe(F.col("b.doc")) & (F.col("a.row") == F.col("b.row")) & (F.col("a.line") == F.col("b.line"))
+    found = lines.select("doc", "row", "line").alias("a").join(stays, same_line, "left_anti")
     return stored(found, f"{folder}/found")
 
 

@@ -38,13 +38,14 @@ def test_repeated_lines(spark):
     rows = [(i if i % 17 else None, "\n".join(line() for _ in range(random.randint(0, 6))), "x") for i in range(100)]
     rows += [(7, None, "x"), (8, "", "x"), rows[20]]
     rows += [(200 + i, text, "x") for i, text in enumerate(long_lines)]
+    rows += [(300 + i, "Home\n\nw1 w2 w3 w4" + " w5" * (i % 2) + "\nha ha ha ha ha ha\n今日はとても良い天気です", "x") for i in range(3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, line string")
     seen, expected = [], set()
     keyed = docs.select("doc_id", F.xxhash64("text"), "text").distinct().collect()
     for doc, row, text in sorted(keyed, key=lambda r: (r[0] is not None, r[0] or 0, r[1])):
         for i, found in enumerate((text or "").split("\n")):
             words = set(found.split())
-            if len(words) >= 5:
+            if words:
                 if any(len(words & s) >= 0.8 * len(words | s) - 1e-9 for s in seen):
                     expected.add((doc, row, i))
                 seen.append(words)
