@@ -22,7 +22,7 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50  # shorter texts are rejected
 MAX_WINDOW_PERCENT = 50  # most words, of 100, that may stand in repeated windows of three
 MIN_REPEAT = 10  # words in a repeat that counts for the two limits below
-MAX_COVERED = 0.45  # largest part of a text's words inside such repeats
+MAX_COVERED = 0.1  # largest part of a text's words inside such repeats, all occurrences counted
 MAX_REPEAT = 150  # most words in the longest repeat
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_covered_words long, longest_repeat long"

@@ -69,6 +69,19 @@ def test_repeats_match_a_plain_search():
     assert repetition.repeats(scan(texts)).tolist() == [longest(t.split(), i) for t in texts for i in range(len(t.split()))]
 
 
+def test_texts_that_repeat_whole_passages_are_not_kept(spark):
+    fresh = (f"w{n}" for n in range(10**6))
+    new = lambda n: [next(fresh) for _ in range(n)]
+    long, short, phrase = new(140), new(60), new(10)
+    cases = [
+        (long + new(300) + long + new(280) + long, False), (short + new(500) + short + new(380), False),
+        (phrase + new(200) + phrase + new(180), True), (new(1000), True), (new(50), True),
+    ]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, (words, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: (r.base_failed, r.kept) for r in repetition.quality(docs).collect()}
+    assert found == {i: (False, kept) for i, (_, kept) in enumerate(cases)}
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 32])
 def test_bits_round_trip(bits):
     for n in (0, 1, 7, 8, 9, 1000):
