@@ -70,9 +70,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all documents, numbered from 0, that nearly repeat an earlier line."""
-    found = line_copies.similar_lines(_table(spark, root, "documents"))
-    return found.select(F.col("doc").alias("doc_id"), "line")
+    """All documents, without the lines that nearly repeat an earlier line."""
+    return line_copies.drop_similar_lines(_table(spark, root, "documents"))
 
 
 def linked_vectors(spark: SparkSession, root: str) -> DataFrame:

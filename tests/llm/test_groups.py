@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from bizlens.llm import line_copies, near_documents, near_vectors, packing, shards, token_files
+from bizlens.llm import jobs, line_copies, near_documents, near_vectors, packing, shards, token_files
 from bizlens.llm.vocabulary import vocabulary_path
 
 WORDS = [f"w{i}" for i in range(60)]
@@ -54,6 +54,13 @@ def test_repeated_lines(spark):
     assert left.columns == docs.columns and left.count() == len(rows)
 
 
+def test_repeated_lines_are_taken_out_of_the_texts(spark, tmp_path):
+    rows = [(1, "Home\none two three\n", 19), (2, "Home\nfour\nthree two one", 24), (3, "Home", 4), (4, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, n_chars int").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {tuple(r) for r in jobs.repeated_lines(spark, str(tmp_path)).collect()}
+    assert found == {rows[0], (2, "four", 4), (3, "", 0), (4, None, None)}
+
+
 def test_near_documents(spark):
     random.seed(4)
     base = [[random.choice(WORDS) for _ in range(120)] for _ in range(12)]
