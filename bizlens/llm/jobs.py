@@ -48,11 +48,10 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Deal the documents into 40 contiguous shards of nearly equal bytes."""
-    rows = _table(spark, root, "documents").select(
-        "doc_id", shards.text_bytes().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
-    )
-    return shards.shard_by_bytes(rows, SHARDS, F.col("size")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    dealt = shards.shard_by_bytes(_table(spark, root, "documents"), SHARDS, shards.text_bytes())
+    text_crc32 = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    return dealt.select(
+        "doc_id", "size", text_crc32, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 

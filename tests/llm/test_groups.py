@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -113,6 +114,14 @@ def test_shards_files_and_packing(spark, tmp_path):
     assert max(ends.values()) <= 64 and len(packed) >= len(texts)
 
 
+def test_shard_checksums_are_of_the_texts_in_the_shards(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    deal = shards.shard_by_bytes
+    monkeypatch.setattr(shards, "shard_by_bytes", lambda *given: deal(*given).withColumn("text", F.concat("text", F.lit("!"))))
+    found = {r.doc_id: r.text_crc32 for r in jobs.document_shards(spark, str(tmp_path)).collect()}
+    assert found == {1: zlib.crc32(b"a!"), 2: 0}
+
+
 def test_tables_without_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_copies.drop_similar_lines(docs).count() == near_documents.drop_near_copies(docs).count() == 0
