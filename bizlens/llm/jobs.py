@@ -42,8 +42,9 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     documents = _table(spark, root, "documents")
-    pieces = packing.token_pieces(documents, vocabulary_path("word_bpe_49k.json"), with_ids=False)
-    return packing.pack(pieces)
+    pieces = packing.token_pieces(documents, vocabulary_path("word_bpe_49k.json"))
+    packed = packing.pack(pieces.drop("ids_crc32"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -122,6 +122,13 @@ def test_shard_checksums_are_of_the_texts_in_the_shards(spark, tmp_path, monkeyp
     assert found == {1: zlib.crc32(b"a!"), 2: 0}
 
 
+def test_packed_checksums_are_of_the_packed_ids(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    pack = packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces: pack(pieces).withColumn("ids", F.lit(b"other")))
+    assert {r.ids_crc32 for r in jobs.packed_documents(spark, str(tmp_path)).collect()} == {zlib.crc32(b"other")}
+
+
 def test_tables_without_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_copies.drop_similar_lines(docs).count() == near_documents.drop_near_copies(docs).count() == 0
