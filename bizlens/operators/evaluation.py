@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.rounding import round_ratio
-from bizlens.operators.ordered import prefix_sums, range_bucket
+from bizlens.operators.ordered import prefix_sums, quantile_bucket
 
 # ---------------------------------------------------------------- labels vs labels
 
@@ -161,17 +161,18 @@ def score_counts(scored: DataFrame, group: str = "model") -> DataFrame:
     )
 
 
-def _roc_points(scored: DataFrame, group: str, buckets: int) -> DataFrame:
+def roc_points(scored: DataFrame, group: str, buckets: int = 1024) -> DataFrame:
+    """Per group and distinct score: positives and negatives at it (``pos``, ``neg``), at or above it, and in all (``P``, ``N``)."""
     counts = score_counts(scored, group)
-    bucketed = range_bucket(counts, [group], "score", buckets, descending=True)
+    bucketed = quantile_bucket(counts, [group], "score", buckets).withColumn("_bucket", -F.col("_bucket"))
     cum = prefix_sums(bucketed, [group], "_bucket", [F.desc("score")], ["pos", "neg"])
     totals = counts.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return cum.join(totals, group)
+    return cum.join(F.broadcast(totals), group)  # one row per model
 
 
 def roc_curve(scored: DataFrame, group: str = "model", buckets: int = 1024) -> DataFrame:
     """(threshold, fpr, tpr) at every distinct score; rates are shares with score >= threshold."""
-    pts = _roc_points(scored, group, buckets)
+    pts = roc_points(scored, group, buckets)
     return pts.select(
         group,
         F.col("score").alias("threshold"),
@@ -182,7 +183,7 @@ def roc_curve(scored: DataFrame, group: str = "model", buckets: int = 1024) -> D
 
 def roc_auc(scored: DataFrame, group: str = "model", buckets: int = 1024) -> DataFrame:
     """Exact area under the ROC curve: P(positive scores above negative), ties half."""
-    pts = _roc_points(scored, group, buckets)
+    pts = roc_points(scored, group, buckets)
     below = F.col("N") - F.col("cum_neg")
     area = F.col("pos").cast("double") * (below + F.col("neg") / 2.0)
     agg = pts.groupBy(group).agg(F.sum(area).alias("_a"), F.first("P").alias("P"), F.first("N").alias("N"))
@@ -191,13 +192,14 @@ def roc_auc(scored: DataFrame, group: str = "model", buckets: int = 1024) -> Dat
     ).orderBy(group)
 
 
-def approx_roc_auc(scored: DataFrame, group: str = "model", bins: int = 100_000) -> DataFrame:
-    """AUC from ``bins`` equal-width score bins per group, ties within a bin counted half.
+def approx_roc_auc(scored: DataFrame, group: str = "model", bins: int = 1024) -> DataFrame:
+    """AUC from score bins between quantiles, ties within a bin counted half.
 
-    The error is at most half the share of positive-negative pairs sharing a bin;
-    the window runs over at most ``bins`` rows per group.
+    A value that fills a bin by itself is an exact tie. Every other bin holds about 1/``bins`` of the
+    scores, so at most 2/``bins`` of the larger class, which bounds the error by about 1/``bins``
+    however the scores are spread. ``bins`` is a power of two.
     """
-    b = range_bucket(scored, [group], "score", bins, name="bin")
+    b = quantile_bucket(scored, [group], "score", bins, "bin", split_ties=True)
     per_bin = b.groupBy(group, "bin").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg")
     )

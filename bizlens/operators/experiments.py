@@ -11,16 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.stats import normal_quantile, two_sided_p, two_sided_z
+from bizlens.functions.text import strip
 
 CONTROL = "control"
 TEST = "test"
 ALPHA = 0.05
 MDE = 0.15
 POWER = 0.8
+MIXTURE = 0.01  # typical size of a difference in rates that repeated looks are tuned to
 
 
 def user_arms(users: DataFrame, by: Sequence[str] = ("experiment",)) -> DataFrame:
@@ -231,3 +233,86 @@ def sample_ratio_mismatch(
         p.alias("p_value"),
         (p < F.lit(threshold)).alias("mismatch"),
     ).orderBy(*by)
+
+
+def all_arms_report(users: DataFrame, alpha: float = ALPHA, control: str = CONTROL) -> DataFrame:
+    """Pooled z-test of every other arm of each experiment against its control.
+
+    Arm names are compared without surrounding space and in lower case. ``p_adjusted`` is the
+    p-value times the number of arms compared (Bonferroni), at most 1, and decides significance.
+    An experiment without control has null statistics.
+    """
+    name = F.lower(strip(F.col("group")))
+    arms = arm_totals(user_arms(users.withColumn("group", F.when(name != "", name))))  # one row per arm from here on
+    others = arms.where(F.col("group") != F.lit(control)).select(
+        "experiment", F.col("group").alias("arm"), F.col("n").alias("n_t"), F.col("conversions").alias("x_t"),
+        F.count(F.lit(1)).over(Window.partitionBy("experiment")).alias("_arms"),
+    )
+    base = arms.where(F.col("group") == F.lit(control)).select(
+        "experiment", F.col("n").alias("n_c"), F.col("conversions").alias("x_c")
+    )
+    stats = _rates(others.join(base, "experiment", "left")).withColumns(_z_columns(alpha))
+    adjusted = F.when(F.col("p_value").isNotNull(), F.least(F.col("p_value") * F.col("_arms"), F.lit(1.0)))
+    return stats.withColumn("p_adjusted", adjusted).select(
+        "experiment", "arm", F.col("n_t").alias("n_arm"), F.coalesce("n_c", F.lit(0)).cast("bigint").alias("n_control"),
+        F.col("p_t").alias("rate_arm"), F.col("p_c").alias("rate_control"), (F.col("p_t") - F.col("p_c")).alias("diff"), "z",
+        F.round("p_value", 10).alias("p_value"), F.round("p_adjusted", 10).alias("p_adjusted"),
+        (F.col("p_adjusted") < F.lit(alpha)).alias("significant"),
+    ).orderBy("experiment", "arm")
+
+
+def late_assignments(users: DataFrame, share_of_busiest: int = 10) -> DataFrame:
+    """Per experiment: when its main assignment period starts, and the share of rows over a day before it.
+
+    The period starts with the first day that has at least 1/``share_of_busiest`` of the rows of the
+    busiest day, so a few stray early rows don't move it. A row more than 24 hours before the start of
+    a day lies before the day ahead of it, so counts per day are all that is needed.
+    """
+    per_day = users.groupBy("experiment", F.to_date("assigned_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.max("n").over(Window.partitionBy("experiment"))
+    busy = F.when(F.col("n") * share_of_busiest >= busiest, F.col("day"))
+    dated = per_day.withColumn("_busy", busy).withColumn("main_start", F.min("_busy").over(Window.partitionBy("experiment")))
+    late = F.when(F.col("day") < F.date_sub("main_start", 1), F.col("n")).otherwise(0)
+    return dated.groupBy("experiment", "main_start").agg(F.sum("n").alias("n_rows"), F.sum(late).alias("late_rows")).select(
+        "experiment", "main_start", "n_rows", "late_rows", (F.col("late_rows") / F.col("n_rows")).alias("late_share")
+    ).orderBy("experiment")
+
+
+def sequential_ab_test(
+    users: DataFrame, alpha: float = ALPHA, mixture: float = MIXTURE, control: str = CONTROL, test: str = TEST
+) -> DataFrame:
+    """Each experiment day by day, with a p-value that stays valid however often one looks.
+
+    The p-value is that of the mixture sequential probability ratio test, with a normal mixture of
+    standard deviation ``mixture`` over the difference in rates. It never rises, and a test may stop
+    as soon as it is below ``alpha``. A user counts from their first day, and as converted from the
+    first day with a conversion, so every user is one row with few days.
+    """
+    rows = users.where(F.col("group").isin(control, test) & F.col("converted").isNotNull())
+    day = F.to_date("assigned_at")
+    per_user = rows.groupBy("experiment", "group", "user_id").agg(
+        F.collect_set(day).alias("days"), F.min(day).alias("_first"), F.min(F.when(F.col("converted") == 1, day)).alias("_won")
+    )
+    seen = per_user.select("experiment", "group", "_first", "_won", F.explode("days").alias("day"))
+
+    def on(arm: str, since: str) -> Column:
+        return F.count_if((F.col("group") == F.lit(arm)) & (F.col("day") == F.col(since)))
+
+    daily = seen.groupBy("experiment", "day").agg(
+        on(control, "_first").alias("n_c"), on(control, "_won").alias("x_c"), on(test, "_first").alias("n_t"), on(test, "_won").alias("x_t")
+    )
+    so_far = Window.partitionBy("experiment").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = daily.select("experiment", "day", *[F.sum(c).over(so_far).alias(c) for c in ("n_c", "x_c", "n_t", "x_t")])
+    n_c, n_t, x_c, x_t = (F.col(c).cast("double") for c in ("n_c", "n_t", "x_c", "x_t"))
+    rate = total.withColumns({"p_c": F.when(n_c > 0, x_c / n_c), "p_t": F.when(n_t > 0, x_t / n_t)})
+    q = F.when((n_c > 0) & (n_t > 0), (x_c + x_t) / (n_c + n_t))
+    v = F.when((q > 0) & (q < 1), q * (1 - q) * (1 / n_c + 1 / n_t))
+    var, diff, tau2 = F.col("_v"), F.col("p_t") - F.col("p_c"), F.lit(mixture * mixture)
+    value = F.sqrt((var + tau2) / var) * F.exp(-diff * diff * tau2 / (2 * var * (var + tau2)))
+    lowest = F.round(F.least(F.min("_value").over(so_far), F.lit(1.0)), 10)
+    p_value = F.when(F.min("_value").over(so_far).isNotNull(), lowest)
+    return rate.withColumn("_v", v).withColumn("_value", value).withColumn("p_value", p_value).select(
+        "experiment", "day", F.col("n_c").alias("n_control"), F.col("n_t").alias("n_test"),
+        F.col("p_c").alias("rate_control"), F.col("p_t").alias("rate_test"), "p_value",
+        F.coalesce(F.col("p_value") < F.lit(alpha), F.lit(False)).alias("can_stop"),
+    ).orderBy("experiment", "day")

@@ -18,10 +18,3 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def join_small(
-    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """``big.join(small, on, how)`` with ``small`` broadcast if it is proven small."""
-    return big.join(small_side(small, max_rows), on, how)

@@ -61,7 +61,8 @@ def range_bucket(
     """
     groups = list(groups)
     bounds = df.groupBy(*groups).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    with_bounds = df.join(bounds, groups) if groups else df.crossJoin(bounds)
+    # One row per group, and groups are few and large (models, classes), so they must not be a shuffle key.
+    with_bounds = df.join(F.broadcast(bounds), groups) if groups else df.crossJoin(bounds)
     width = F.col("_hi") - F.col("_lo")
     raw = F.when(width > 0, F.floor((F.col(col) - F.col("_lo")) / width * buckets)).otherwise(F.lit(0))
     b = F.least(F.lit(buckets - 1), raw.cast("int"))
@@ -70,6 +71,42 @@ def range_bucket(
     return with_bounds.withColumn(name, b).drop("_lo", "_hi")
 
 
+def quantile_edges(df: DataFrame, groups: Sequence[str], col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``_edges``, the ``buckets`` - 1 approximate quantiles of ``col`` in each group, as a fixed small table.
+
+    ``buckets`` is a power of two. The edges are computed at once, since a later
+    recomputation could give slightly other ones.
+    """
+    shares = [i / buckets for i in range(1, buckets)]
+    edges = df.groupBy(*groups).agg(F.percentile_approx(col, shares, 20 * buckets).alias("_edges"))
+    return df.sparkSession.createDataFrame(edges.collect(), edges.schema)
+
+
+def quantile_bucket(
+    df: DataFrame, groups: Sequence[str], col: str, buckets: int = DEFAULT_BUCKETS, name: str = "_bucket",
+    split_ties: bool = False,
+) -> DataFrame:
+    """Add a bucket of ``col`` that grows with it and holds nearly equal numbers of each group's rows.
+
+    Clustered values and outliers leave the buckets even. Rows of one value share a bucket; with
+    ``split_ties`` a value that is an edge itself has a bucket of its own, and there are twice as many.
+    """
+    edges = quantile_edges(df, groups, col, buckets)
+    steps, step = [], buckets // 2
+    while step:
+        steps.append(step)
+        step //= 2
+    at = F.aggregate(  # binary search: how many edges are at most the value
+        F.array(*map(F.lit, steps)), F.lit(0),
+        lambda below, step: below + F.when(F.element_at("_edges", below + step) <= F.col(col), step).otherwise(0),
+    )
+    placed = df.join(F.broadcast(edges), list(groups)).withColumn(name, at)
+    if split_ties:
+        edge = F.when(F.col(name) > 0, F.element_at("_edges", F.greatest(F.col(name), F.lit(1))))
+        placed = placed.withColumn(name, F.col(name) * 2 + F.when(edge == F.col(col), 0).otherwise(1))
+    return placed.drop("_edges")
+
+
 def positions(
     df: DataFrame, groups: Sequence[str], key: Column, tiebreak: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,

@@ -7,11 +7,12 @@ calendar of consecutive weeks generated from the aggregated range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import week_end
 from bizlens.functions.rounding import round_ratio
+from bizlens.operators.ordered import weighted_median
 
 RESOLVED = "Решено"  # resolved
 IN_PROGRESS = "В работе"  # in progress
@@ -45,8 +46,8 @@ def summary_from_parts(parts: DataFrame) -> DataFrame:
     return parts.select(F.inline(rows))
 
 
-def summary_parts(tickets: DataFrame, median_seconds=None) -> DataFrame:
-    """One row of exact counts and sums behind the summary metrics."""
+def summary_parts(tickets: DataFrame) -> DataFrame:
+    """One row of exact counts and sums behind the summary metrics, all but the median."""
     status = F.col("status")
     has_hours = F.col("seconds").isNotNull()
     return tickets.agg(
@@ -56,7 +57,6 @@ def summary_parts(tickets: DataFrame, median_seconds=None) -> DataFrame:
         F.count_if(status == F.lit(REJECTED)).alias("rejected"),
         F.count("seconds").alias("closed"),
         F.sum("seconds").alias("seconds"),
-        (median_seconds if median_seconds is not None else F.median("seconds")).alias("median_seconds"),
         F.count_if(has_hours & F.col("in_sla")).alias("in_sla"),
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rated"),
@@ -65,8 +65,13 @@ def summary_parts(tickets: DataFrame, median_seconds=None) -> DataFrame:
 
 
 def ticket_summary(tickets: DataFrame) -> DataFrame:
-    """Nine headline metrics; time metrics over closed tickets (hours present)."""
-    return summary_from_parts(summary_parts(tickets))
+    """Nine headline metrics; time metrics over closed tickets (hours present).
+
+    The exact median comes from counts per duration, so durations never meet in one task.
+    """
+    durations = tickets.where(F.col("seconds").isNotNull()).groupBy("seconds").agg(F.count(F.lit(1)).alias("n"))
+    median = weighted_median(durations, "seconds", "n").withColumnRenamed("median", "median_seconds")
+    return summary_from_parts(summary_parts(tickets).crossJoin(median))
 
 
 def tickets_by_department(tickets: DataFrame) -> DataFrame:
@@ -193,3 +198,25 @@ def weekly_sla_trend(tickets: DataFrame) -> DataFrame:
         _even(F.col("seconds"), F.col("closed") * 3600, 2).alias("avg_hours"),
         _even(F.col("in_sla") * 100, F.col("closed"), 1).alias("sla_pct"),
     ).orderBy("week_end")
+
+
+def ticket_backlog(tickets: DataFrame) -> DataFrame:
+    """Tickets opened, closed and still open at the end of each calendar day.
+
+    Every ticket adds one on the day it was opened and takes one away on the day it was closed;
+    running sums over the days give the backlog. Tickets without a creation time, closed before
+    they were created, or neither closed nor in progress are left out.
+    """
+    closed, waiting = F.col("closed"), F.col("status") == F.lit(IN_PROGRESS)
+    counted = tickets.where(F.col("created").isNotNull() & F.coalesce(closed >= F.col("created"), waiting))
+    events = counted.select(F.inline(F.array(
+        F.struct(F.to_date("created").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.to_date("closed").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    ))).where(F.col("day").isNotNull())
+    per_day = events.groupBy("day").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    calendar = per_day.agg(F.min("day").alias("first"), F.max("day").alias("last")).where(F.col("first").isNotNull())
+    calendar = calendar.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per day
+    return calendar.join(per_day, "day", "left").fillna(0, ["opened", "closed"]).select(
+        "day", "opened", "closed", F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_at_end")
+    ).orderBy("day")

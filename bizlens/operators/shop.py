@@ -20,6 +20,7 @@ CANCELLED = "cancelled"
 MONTH_FORMAT = "yyyy-MM"
 
 REVENUE = "decimal(38,2)"
+BASKET_SLICE = 1000  # products of one order that one task pairs with all its others
 
 
 def month_of(date_col: str = "order_date"):
@@ -350,3 +351,82 @@ def signup_cohort_repeat(
         "cohort", "shoppers", "active_customers", "repeat_customers",
         round_ratio(F.col("repeat_customers") * 100, F.col("active_customers"), 1).cast("double").alias("repeat_rate"),
     ).orderBy(F.asc_nulls_last("cohort"))
+
+
+def cohort_retention(orders: DataFrame, delivered: str = DELIVERED) -> DataFrame:
+    """Per month of the first delivered order: how many of its customers order in each later month.
+
+    Every cohort has a row for each month up to the latest one with a delivered order, with
+    ``active`` 0 where nobody ordered. Orders are reduced to one row per customer and month
+    first, so a wholesale customer weighs no more than the number of months.
+    """
+    month = (F.year("order_date") * 12 + F.month("order_date") - 1).alias("month")  # months since year 0
+    active = orders.where(F.col("status") == F.lit(delivered)).select("customer_id", month).distinct()
+    since = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    counts = since.groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active")
+    )  # one row per pair of months from here on
+    last = F.max(F.col("cohort") + F.col("months_since")).over(Window.partitionBy())
+    grid = counts.withColumn("last", last).where(F.col("months_since") == 0).select(
+        "cohort", F.col("active").alias("customers"),
+        F.explode(F.sequence(F.lit(0), F.col("last") - F.col("cohort"))).alias("months_since"),
+    )
+    found = F.coalesce("active", F.lit(0)).cast("bigint")
+    name = F.date_format(F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)), MONTH_FORMAT)
+    return grid.join(counts, ["cohort", "months_since"], "left").select(
+        name.alias("cohort"), F.col("months_since").cast("int").alias("months_since"), "customers", found.alias("active"),
+        round_ratio(found * 100, F.col("customers"), 1).cast("double").alias("retention"),
+    ).orderBy("cohort", "months_since")
+
+
+def bought_together(lines: DataFrame, products: DataFrame, basket_slice: int = BASKET_SLICE) -> DataFrame:
+    """Pairs of catalogue products that delivered orders contain together, and their lift over chance.
+
+    ``lines`` are delivered order lines; those without a positive quantity don't count, and repeated
+    products count once. Every order pairs its products by a join on the order. An order of more than
+    ``basket_slice`` products is cut into slices, each joined with the whole order in its own task.
+    """
+    catalogue = products.select("product_id", "name")
+    baskets = lines.where(F.col("quantity") > 0).select("order_id", "product_id").distinct()
+    baskets = baskets.join(small_side(catalogue.select("product_id")), "product_id", "left_semi")
+    sized = baskets.withColumn("_slices", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / basket_slice))
+    sliced = sized.select("order_id", F.col("product_id").alias("product_a"), F.pmod(F.xxhash64("product_id"), "_slices").alias("_slice"))
+    whole = sized.select(
+        "order_id", F.col("product_id").alias("product_b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1)).alias("_slice")
+    )
+    together = (
+        sliced.join(whole, ["order_id", "_slice"]).where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    each = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).join(catalogue, "product_id")
+    orders = baskets.agg(F.count_distinct("order_id").cast("double").alias("_all"))
+    for side in ("a", "b"):
+        together = together.join(each.toDF(f"product_{side}", f"orders_{side}", f"name_{side}"), f"product_{side}")
+    lift = F.col("orders_together") * F.col("_all") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return together.crossJoin(orders).select(
+        "product_a", "product_b", "name_a", "name_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")
+    ).orderBy(F.desc("orders_together"), "product_a", "product_b")
+
+
+def revenue_by_city(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Delivered revenue per city and, within each city, per product category.
+
+    Sales of customers that aren't in ``shoppers`` belong to the null city. Sales are reduced to one
+    row per order and category before they meet the shoppers; city rows add up their category rows.
+    """
+    per_order = sales.groupBy("order_id", "customer_id", "category").agg(F.sum("revenue").alias("revenue"))
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    counted = per_order.withColumn("_first", first.cast("int"))
+    by_category = (
+        counted.join(shoppers.select("customer_id", "city"), "customer_id", "left").groupBy("city", "category")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("_first").alias("_orders"), F.sum("revenue").alias("revenue"))
+    )
+    by_city = by_category.groupBy("city").agg(F.sum("_orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    total = by_city.agg(F.sum("revenue").alias("_total"))
+    rows = by_category.select(F.lit("category").alias("level"), "city", "category", "orders", "revenue").unionByName(
+        by_city.select(F.lit("city").alias("level"), "city", F.lit(None).cast("string").alias("category"), "orders", "revenue")
+    )
+    pct = round_ratio(to_cents(F.col("revenue")) * 100, to_cents(F.col("_total")), 1).cast("double")
+    return rows.crossJoin(total).select(
+        "level", "city", "category", "orders", F.col("revenue").cast(REVENUE).alias("revenue"), pct.alias("pct")
+    ).orderBy(F.desc("level"), F.desc_nulls_last("revenue"), "city", "category")

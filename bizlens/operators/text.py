@@ -7,8 +7,6 @@ in ``models`` feeds the classifiers.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +56,3 @@ def tfidf(df: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFram
     )
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("id", "block")))
     return raw.select("id", "block", "term", (F.col("raw") / norm).alias("weight"))
-
-
-def idf_value(n_docs: int, doc_freq: int) -> float:
-    """The smoothed inverse document frequency of one term."""
-    return math.log((1 + n_docs) / (1 + doc_freq)) + 1.0

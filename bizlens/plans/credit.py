@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizlens.operators import calibration, choices, scoring, slices
 from bizlens.operators import evaluation as ev
-from bizlens.operators import scoring, slices
 from bizlens.session import run_dir
 from bizlens.sources.csv import read_csv, write_csv
 from bizlens.sources.store import replace_tables
@@ -90,6 +90,23 @@ def credit_model_report(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(f"{out}/summary").select("model", "auc", "precision", "recall", "f1").orderBy("model")
 
 
+def calibrated_default_proba(spark: SparkSession, root: str) -> DataFrame:
+    """Stored scores with the default probability that observed defaults give them."""
+    values = calibration.calibrated(_labelled_scores(spark, root))
+    return values.select("application_id", "model", F.col("score").alias("default_proba"), F.col("calibrated").alias("calibrated_proba"))
+
+
+def cheapest_cutoff(spark: SparkSession, root: str, margin: float = 0.2) -> DataFrame:
+    """Per model: the cut-off at which missed defaults and refused reliable clients cost least."""
+    amounts = _apps(spark, root).select("application_id", "loan_amount")
+    return choices.cheapest_cutoff(_labelled_scores(spark, root).join(amounts, "application_id"), margin)
+
+
+def model_gain_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the boosted model ranks applications better than the baseline, or the gap may be chance."""
+    return choices.model_gain_test(_labelled_scores(spark, root))
+
+
 def filter_domains(spark: SparkSession, root: str) -> DataFrame:
     """Regions, employment types and the age range offered as filters over boosted-model scores."""
     return slices.filter_domains(_scored(spark, root))
@@ -344,3 +361,37 @@ SELECT model, bin, bin / 10.0 AS lo, (bin + 1) / 10.0 AS hi, count(*) AS n, avg(
        avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS default_rate
 FROM b GROUP BY model, bin ORDER BY model, bin
 """
+
+CHEAPEST_CUTOFF_SQL = """
+WITH s AS (SELECT model, default_proba AS score, "default" AS bad, loan_amount FROM application_scores
+           JOIN credit_applications USING (application_id) WHERE default_proba IS NOT NULL),
+t AS (SELECT model, score, count(*) AS n, sum(bad) AS bad, sum(bad * loan_amount) AS lost, sum((1 - bad) * loan_amount) AS missed
+      FROM s GROUP BY ALL),
+c AS (SELECT model, score AS cutoff, sum(n) OVER w AS refused, sum(bad) OVER m - sum(bad) OVER w AS missed_defaults,
+             sum(lost) OVER m - sum(lost) OVER w + sum(missed) OVER w * 0.2 AS cost
+      FROM t WINDOW w AS (PARTITION BY model ORDER BY score DESC), m AS (PARTITION BY model)
+      UNION ALL SELECT model, NULL, 0, sum(bad), sum(lost) FROM t GROUP BY model),
+b AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY cost, refused) AS place FROM c),
+a AS (SELECT model, sum(lost) AS lost, sum(CASE WHEN score >= 0.5 THEN missed * 0.2 ELSE lost END) AS half FROM t GROUP BY model)
+SELECT model, cutoff, CAST(cost AS DECIMAL(38,2)) AS cost, CAST(refused AS BIGINT) AS refused,
+       CAST(missed_defaults AS BIGINT) AS missed_defaults, CAST(half AS DECIMAL(38,2)) AS cost_at_half,
+       CAST(lost AS DECIMAL(38,2)) AS cost_accept_all
+FROM b JOIN a USING (model) WHERE place = 1 ORDER BY model
+"""
+
+MODEL_GAIN_TEST_SQL = """
+WITH p AS (SELECT application_id, "default" AS bad, b.default_proba AS x, l.default_proba AS y FROM credit_applications
+           JOIN application_scores b USING (application_id) JOIN application_scores l USING (application_id)
+           WHERE b.model = 'boosted' AND l.model = 'baseline' AND b.default_proba IS NOT NULL AND l.default_proba IS NOT NULL),
+s AS (SELECT a.application_id, a.bad,
+             avg(CASE WHEN a.x = o.x THEN 0.5 WHEN (a.x > o.x) = (a.bad = 1) THEN 1 ELSE 0 END) AS x,
+             avg(CASE WHEN a.y = o.y THEN 0.5 WHEN (a.y > o.y) = (a.bad = 1) THEN 1 ELSE 0 END) AS y
+      FROM p a JOIN p o ON a.bad <> o.bad GROUP BY ALL),
+r AS (SELECT (SELECT count(*) FROM p WHERE bad = 1) AS m, (SELECT count(*) FROM p WHERE bad = 0) AS k,
+             avg(x) FILTER (WHERE bad = 1) AS ax, avg(y) FILTER (WHERE bad = 1) AS ay,
+             var_samp(x - y) FILTER (WHERE bad = 1) AS s1, var_samp(x - y) FILTER (WHERE bad = 0) AS s0 FROM s),
+e AS (SELECT *, sqrt(s1 / nullif(m, 0) + s0 / nullif(k, 0)) AS se FROM r)
+SELECT m AS defaults, k AS non_defaults, ax AS auc_boosted, ay AS auc_baseline, ax - ay AS diff, se,
+       ax - ay - 1.959964 * se AS ci_low, ax - ay + 1.959964 * se AS ci_high, ax - ay - 1.959964 * se > 0 AS better
+FROM e
+"""

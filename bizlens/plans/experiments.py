@@ -50,6 +50,21 @@ def ab_test_report(spark: SparkSession, root: str) -> DataFrame:
     return ex.ab_test_report(_users(spark, root))
 
 
+def all_arms_report(spark: SparkSession, root: str, alpha: float = ex.ALPHA) -> DataFrame:
+    """Every arm of every experiment against its control, corrected for the number of arms."""
+    return ex.all_arms_report(_users(spark, root), alpha)
+
+
+def late_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Share of assignment rows more than a day before their experiment's main period."""
+    return ex.late_assignments(_users(spark, root))
+
+
+def sequential_ab_test(spark: SparkSession, root: str, alpha: float = ex.ALPHA) -> DataFrame:
+    """Each experiment day by day, and from when it may stop early without false alarms."""
+    return ex.sequential_ab_test(_users(spark, root), alpha)
+
+
 # DuckDB SQL over views named as the tables, stating what each report returns.
 _Z = two_sided_z(0.05)
 _K = (two_sided_z(0.05) + normal_quantile(0.8)) ** 2
@@ -162,3 +177,48 @@ SELECT experiment, n_c AS n_control, n_t AS n_test, n_c / tot AS control_share,
        p_value, p_value < 0.001 AS mismatch
 FROM kp ORDER BY experiment
 """
+
+_ARM_Z = "CASE WHEN q > 0 AND q < 1 THEN (x / n - xc / nc) / sqrt(q * (1 - q) * (1.0 / n + 1.0 / nc)) END"
+ALL_ARMS_REPORT_SQL = f"""
+WITH r AS (SELECT experiment, lower(regexp_replace("group", '^\\s+|\\s+$', '', 'g')) AS arm, user_id, converted
+           FROM experiment_users WHERE converted IS NOT NULL),
+u AS (SELECT experiment, arm, user_id, max(CASE WHEN converted = 1 THEN 1 ELSE 0 END) AS won FROM r WHERE arm <> '' GROUP BY ALL),
+a AS (SELECT experiment, arm, CAST(count(*) AS DOUBLE) AS n, CAST(sum(won) AS DOUBLE) AS x FROM u GROUP BY ALL),
+j AS (SELECT t.*, c.n AS nc, c.x AS xc, (t.x + c.x) / (t.n + c.n) AS q, count(*) OVER (PARTITION BY t.experiment) AS arms
+      FROM a t LEFT JOIN a c ON c.experiment = t.experiment AND c.arm = 'control' WHERE t.arm <> 'control'),
+z AS (SELECT *, {_ARM_Z} AS z FROM j),
+p AS (SELECT *, {erfc_sql("abs(z) / " + repr(_SQRT2))} AS p FROM z WHERE z IS NOT NULL UNION ALL SELECT *, NULL FROM z WHERE z IS NULL)
+SELECT experiment, arm, CAST(n AS BIGINT) AS n_arm, CAST(coalesce(nc, 0) AS BIGINT) AS n_control, x / n AS rate_arm,
+       xc / nc AS rate_control, x / n - xc / nc AS diff, z, round(p, 10) AS p_value,
+       CASE WHEN p IS NOT NULL THEN round(least(p * arms, 1), 10) END AS p_adjusted, p * arms < 0.05 AS significant
+FROM p ORDER BY experiment, arm
+"""
+
+LATE_ASSIGNMENTS_SQL = """
+WITH d AS (SELECT experiment, CAST(assigned_at AS DATE) AS day, count(*) AS n FROM experiment_users GROUP BY ALL),
+m AS (SELECT experiment, min(day) AS main_start FROM (SELECT *, max(n) OVER (PARTITION BY experiment) AS top FROM d)
+      WHERE 10 * n >= top GROUP BY experiment)
+SELECT experiment, main_start, count(*) AS n_rows,
+       count(*) FILTER (WHERE assigned_at < CAST(main_start AS TIMESTAMP) - INTERVAL 24 HOUR) AS late_rows,
+       count(*) FILTER (WHERE assigned_at < CAST(main_start AS TIMESTAMP) - INTERVAL 24 HOUR) / count(*) AS late_share
+FROM experiment_users JOIN m USING (experiment) GROUP BY ALL ORDER BY experiment
+"""
+
+SEQUENTIAL_AB_TEST_SQL = """
+WITH r AS (SELECT experiment, "group" AS arm, user_id, converted, CAST(assigned_at AS DATE) AS day FROM experiment_users
+           WHERE "group" IN ('control', 'test') AND converted IS NOT NULL),
+d AS (SELECT DISTINCT experiment, day FROM r),
+u AS (SELECT experiment, arm, user_id, min(day) AS first_day, min(day) FILTER (WHERE converted = 1) AS won FROM r GROUP BY ALL),
+t AS (SELECT d.experiment, d.day, count(*) FILTER (WHERE arm = 'control') AS nc, count(*) FILTER (WHERE arm = 'test') AS nt,
+             CAST(count(*) FILTER (WHERE arm = 'control' AND won <= d.day) AS DOUBLE) AS xc,
+             CAST(count(*) FILTER (WHERE arm = 'test' AND won <= d.day) AS DOUBLE) AS xt
+      FROM d JOIN u ON u.experiment = d.experiment AND u.first_day <= d.day GROUP BY ALL),
+q AS (SELECT *, (xc + xt) / (nc + nt) AS q, xt / nullif(nt, 0) - xc / nullif(nc, 0) AS diff FROM t),
+v AS (SELECT *, CASE WHEN nc > 0 AND nt > 0 AND q > 0 AND q < 1 THEN q * (1 - q) * (1.0 / nc + 1.0 / nt) END AS v FROM q),
+e AS (SELECT *, sqrt((v + 0.0001) / v) * exp(-diff * diff * 0.0001 / (2 * v * (v + 0.0001))) AS value FROM v),
+p AS (SELECT *, min(value) OVER (PARTITION BY experiment ORDER BY day) AS low FROM e)
+SELECT experiment, day, nc AS n_control, nt AS n_test, xc / nullif(nc, 0) AS rate_control, xt / nullif(nt, 0) AS rate_test,
+       CASE WHEN low IS NOT NULL THEN round(least(low, 1), 10) END AS p_value,
+       coalesce(round(low, 10) < 0.05, false) AS can_stop
+FROM p ORDER BY experiment, day
+"""

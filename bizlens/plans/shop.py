@@ -89,6 +89,22 @@ def period_totals(spark: SparkSession, root: str) -> DataFrame:
     return shop.period_totals(shop.monthly_revenue(totals), shop.monthly_avg_check(totals))
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by month of their first delivered order, and how many order again in each later month."""
+    return shop.cohort_retention(read_table(spark, root, "shop_orders"))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that orders contain together, and how much more often than chance."""
+    lines = shop.delivered_lines(read_table(spark, root, "order_lines"), read_table(spark, root, "shop_orders"))
+    return shop.bought_together(lines, read_table(spark, root, "products"))
+
+
+def revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered revenue over cities and, within each city, over product categories."""
+    return shop.revenue_by_city(_sales(spark, root), read_table(spark, root, "shoppers"))
+
+
 def approx_monthly_orders(spark: SparkSession, root: str) -> DataFrame:
     """Monthly delivered revenue with a sketch estimate of distinct orders."""
     return shop.approx_monthly_orders(_sales(spark, root))
@@ -146,6 +162,41 @@ JOIN shop_orders o ON l.order_id = o.order_id
 WHERE o.status = 'delivered'
 """
 
+COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM shop_orders WHERE status = 'delivered'),
+c AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS customers FROM c GROUP BY cohort),
+grid AS (SELECT cohort, customers, unnest(generate_series(0, datediff('month', cohort, (SELECT max(month) FROM m)))) AS k FROM sizes),
+a AS (SELECT cohort, datediff('month', cohort, month) AS k, count(*) AS active FROM m JOIN c USING (customer_id) GROUP BY ALL)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(k AS INTEGER) AS months_since, customers, coalesce(active, 0) AS active,
+       CAST((2000 * coalesce(active, 0) + customers) // (2 * customers) AS DOUBLE) / 10 AS retention
+FROM grid LEFT JOIN a USING (cohort, k) ORDER BY 1, 2
+"""
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT order_id, product_id FROM ({DELIVERED_SALES_SQL}) WHERE quantity > 0),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id),
+t AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT a AS product_a, b AS product_b, pa.name AS name_a, pb.name AS name_b, together AS orders_together,
+       na.orders AS orders_a, nb.orders AS orders_b,
+       CAST(together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (CAST(na.orders AS DOUBLE) * nb.orders) AS lift
+FROM t JOIN n na ON na.product_id = a JOIN n nb ON nb.product_id = b
+JOIN products pa ON pa.product_id = a JOIN products pb ON pb.product_id = b
+ORDER BY together DESC, a, b
+"""
+
+REVENUE_BY_CITY_SQL = f"""
+WITH s AS (SELECT s.*, c.city FROM ({DELIVERED_SALES_SQL}) s LEFT JOIN shoppers c USING (customer_id)),
+g AS (SELECT 'category' AS level, city, category, count(DISTINCT order_id) AS orders, sum(revenue) AS revenue FROM s GROUP BY city, category
+      UNION ALL
+      SELECT 'city', city, NULL, count(DISTINCT order_id), sum(revenue) FROM s GROUP BY city),
+t AS (SELECT CAST(nullif(sum(revenue), 0) * 100 AS HUGEINT) AS total FROM s)
+SELECT level, city, category, orders, CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       CAST((2000 * CAST(revenue * 100 AS HUGEINT) + total) // (2 * total) AS DOUBLE) / 10 AS pct
+FROM g, t
+"""
+
 SHOP_OVERVIEW_SQL = """
 SELECT (SELECT count(*) FROM shoppers) AS customers, count(*) AS orders,
        count(*) FILTER (WHERE status = 'delivered') AS delivered

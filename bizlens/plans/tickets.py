@@ -54,6 +54,11 @@ def tickets_by_week(spark: SparkSession, root: str) -> DataFrame:
     return service.tickets_by_week(_cleaned(spark, root))
 
 
+def ticket_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets opened, closed and still open at the end of each day."""
+    return service.ticket_backlog(_cleaned(spark, root))
+
+
 def approx_median_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median resolution hours per department and overall."""
     return service.approx_median_resolution(_cleaned(spark, root))
@@ -62,7 +67,7 @@ def approx_median_resolution(spark: SparkSession, root: str) -> DataFrame:
 def ticket_sla_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The service-level report: summary returned, the other tables published together.
 
-    The cleaned tickets are built once and checkpointed to the shared folder; the
+    The cleaned tickets are built once and persisted; the
     audit counts, department, type and weekly tables are written to ``out``
     (replacing any earlier copies), and the summary is read back from there.
     """
@@ -231,3 +236,14 @@ SELECT week_end, strftime(week_end, '%d.%m') AS week_label, closed,
        {_even_sql('secs', 'closed * 3600', 2)} AS avg_hours, {_even_sql('sla * 100', 'closed', 1)} AS sla_pct
 FROM w ORDER BY week_end
 """
+
+TICKET_BACKLOG_SQL = f"""
+WITH t AS (SELECT created, closed FROM ({CLEAN_TICKETS_SQL})
+           WHERE created IS NOT NULL AND CASE WHEN closed IS NULL THEN status = 'В работе' ELSE closed >= created END),
+d AS (SELECT CAST(unnest(generate_series(date_trunc('day', min(created)), date_trunc('day', greatest(max(created), max(closed))),
+                                         INTERVAL 1 DAY)) AS DATE) AS day FROM t)
+SELECT day, count(*) FILTER (WHERE CAST(created AS DATE) = day) AS opened,
+       count(*) FILTER (WHERE CAST(closed AS DATE) = day) AS closed,
+       count(*) FILTER (WHERE CAST(created AS DATE) <= day AND (closed IS NULL OR CAST(closed AS DATE) > day)) AS open_at_end
+FROM d, t GROUP BY day ORDER BY day
+"""

@@ -57,7 +57,3 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` under its declared schema."""
     return conform(spark.read.parquet(table_path(root, name)), name)
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
