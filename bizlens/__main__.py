@@ -17,7 +17,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-PLAN_AREAS = ("shop", "tickets", "experiments", "credit", "reviews", "models")
+PLAN_AREAS = ("shop", "tickets", "experiments", "credit", "reviews", "models", "exchange")
 STREAM_AREAS = ("tickets", "orders", "experiments", "applications")
 
 
