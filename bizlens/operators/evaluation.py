@@ -154,16 +154,18 @@ def confusion_2x2(scored: DataFrame, threshold: float = 0.5, group: str = "model
     return agg.select(group, F.inline(rows)).orderBy(group, "actual", "predicted")
 
 
-def score_counts(scored: DataFrame, group: str = "model") -> DataFrame:
-    """Positives and negatives per (group, distinct score)."""
+def score_counts(scored: DataFrame, group: str = "model", weight: str | None = None) -> DataFrame:
+    """Positives and negatives per (group, distinct score); a row stands for ``weight`` equal ones."""
+    n = F.col(weight) if weight else F.lit(1)
     return scored.groupBy(group, "score").agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg")
+        F.sum(F.when(F.col("label") == 1, n).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col("label") != 1, n).otherwise(0)).alias("neg"),
     )
 
 
-def roc_points(scored: DataFrame, group: str, buckets: int = 1024) -> DataFrame:
+def roc_points(scored: DataFrame, group: str, buckets: int = 1024, weight: str | None = None) -> DataFrame:
     """Per group and distinct score: positives and negatives at it (``pos``, ``neg``), at or above it, and in all (``P``, ``N``)."""
-    counts = score_counts(scored, group)
+    counts = score_counts(scored, group, weight)
     bucketed = quantile_bucket(counts, [group], "score", buckets).withColumn("_bucket", -F.col("_bucket"))
     cum = prefix_sums(bucketed, [group], "_bucket", [F.desc("score")], ["pos", "neg"])
     totals = counts.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
@@ -181,9 +183,9 @@ def roc_curve(scored: DataFrame, group: str = "model", buckets: int = 1024) -> D
     ).orderBy(group, F.desc("threshold"))
 
 
-def roc_auc(scored: DataFrame, group: str = "model", buckets: int = 1024) -> DataFrame:
+def roc_auc(scored: DataFrame, group: str = "model", buckets: int = 1024, weight: str | None = None) -> DataFrame:
     """Exact area under the ROC curve: P(positive scores above negative), ties half."""
-    pts = roc_points(scored, group, buckets)
+    pts = roc_points(scored, group, buckets, weight)
     below = F.col("N") - F.col("cum_neg")
     area = F.col("pos").cast("double") * (below + F.col("neg") / 2.0)
     agg = pts.groupBy(group).agg(F.sum(area).alias("_a"), F.first("P").alias("P"), F.first("N").alias("N"))

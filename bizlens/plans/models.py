@@ -10,6 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from bizlens.operators import models, sampling
 from bizlens.operators.scoring import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from bizlens.plans.reviews import TARGETS
 from bizlens.session import run_dir
+from bizlens.sources.csv import read_csv, write_csv
 from bizlens.sources.store import replace_tables
 from bizlens.sources.tables import read_table
 
@@ -85,13 +87,40 @@ def score_applications(spark: SparkSession, root: str, out: str | None = None, m
 def feature_importance(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Importance of each of the eight features in percent (1 dp), largest first."""
     model, _ = boosted_model(spark, root, model_path)
-    rows = models.feature_importance(model)
-    df = spark.createDataFrame(rows, "feature string, importance double")
+    return _importance_table(spark, model)
+
+
+def _importance_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    df = spark.createDataFrame(models.feature_importance(model), "feature string, importance double")
     return df.select("feature", F.round("importance", 1).alias("importance")).orderBy(
         F.desc("importance"), "feature"
     )
 
 
+def best_boosting_iteration(
+    spark: SparkSession, root: str, out: str | None = None, model_path: str | None = None, **params
+) -> DataFrame:
+    """Exact AUC on the holdout after every boosting iteration, and the one with the highest.
+
+    The model is fitted once on the training part, without a view of the holdout. Published under
+    ``out``: ``auc``, the returned table, and ``model``, cut after its best iteration (whole if the
+    holdout lacks a class).
+    """
+    out = out or run_dir(spark, "best_boosting_iteration")
+    model, split = boosted_model(spark, root, model_path, **params)
+    holdout = split.where(F.col("split") == "test").withColumn("label", F.col("default"))
+    models.staged_scores(model, holdout, ["label"]).groupBy("iteration", "score", "label").agg(
+        F.count(F.lit(1)).alias("n")
+    ).write.mode("overwrite").parquet(f"{out}/scores")
+    areas = ev.roc_auc(spark.read.parquet(f"{out}/scores"), "iteration", weight="n").toPandas()  # one row per iteration
+    best = areas["auc"].idxmax() if areas["auc"].notna().any() else None
+    n = int(areas["iteration"][best]) if best is not None else model.stages[-1].getNumTrees
+    models.first_trees(model, n).write().overwrite().save(f"{out}/model")
+    table = [(i, auc if auc == auc else None, i == n and best is not None) for i, auc in zip(areas["iteration"].tolist(), areas["auc"].tolist())]
+    spark.createDataFrame(table, "iteration int, auc double, best boolean").write.mode("overwrite").parquet(f"{out}/auc")
+    return spark.read.parquet(f"{out}/auc").orderBy("iteration")
+
+
 def saved_model_scoring(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Save the model (overwriting), reload it in a new session, and score with the copy."""
     path = path or f"{run_dir(spark, 'saved_model_scoring')}/model"
@@ -140,7 +169,7 @@ def credit_model_training(spark: SparkSession, root: str, out: str | None = None
         {
             "holdout": holdout.select("application_id", "default_true", F.round("default_proba", 3).alias("default_proba")),
             "metrics": metrics,
-            "importance": feature_importance(spark, root),
+            "importance": _importance_table(spark, model),
         },
         out,
     )
@@ -178,13 +207,14 @@ def review_sentiment_classifier(spark: SparkSession, root: str, method: str = "l
 
 def out_of_fold_predictions(
     labelled: DataFrame, target: str, path: str, k: int = 5, method: str = "logistic",
-    parallelism: int | None = None,
+    parallelism: int | None = None, with_score: bool = False,
 ) -> DataFrame:
-    """(id, target prediction) where each row is predicted by a model fitted without its fold.
+    """(id, target prediction, fold) where each row is predicted by a model fitted without its fold.
 
     Vocabulary, idf and classifier are all learned on the other folds only. The k
     fits are independent Spark jobs and run concurrently (``parallelism`` of them,
-    all by default); each writes its fold's predictions under ``path``.
+    all by default); each writes its fold's predictions under ``path``. ``with_score`` adds
+    ``score``, the probability that the logistic classifier gives the label.
     """
     spark = labelled.sparkSession
     folded = models.with_terms(sampling.stratified_folds(labelled, "id", target, k)).persist()
@@ -192,15 +222,16 @@ def out_of_fold_predictions(
 
     def fit_fold(f: int) -> None:
         fitted = models.fit_text_classifier(folded.where(F.col("fold") != f), target, method)
+        score = [F.array_max(vector_to_array("probability")).alias("score")] if with_score else []
         pred = fitted.transform(folded.where(F.col("fold") == f)).select(
-            "id", F.col("prediction_label").alias(target)
+            "id", F.col("prediction_label").alias(target), *score
         )
         pred.write.mode("overwrite").parquet(f"{path}/fold={f}")
 
     with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
         list(pool.map(fit_fold, range(k)))
     folded.unpersist()
-    return spark.read.parquet(path).select("id", target)
+    return spark.read.parquet(path)
 
 
 def review_classifier_training(
@@ -215,7 +246,7 @@ def review_classifier_training(
     labelled = _labelled_reviews(spark, root, TARGETS).select("id", "text", *TARGETS)
     preds = None
     for target in TARGETS:
-        p = out_of_fold_predictions(labelled, target, f"{out}/oof_{target}", k, method)
+        p = out_of_fold_predictions(labelled, target, f"{out}/oof_{target}", k, method).select("id", target)
         preds = p if preds is None else preds.join(p, "id")
     preds.write.mode("overwrite").parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
@@ -224,6 +255,27 @@ def review_classifier_training(
     return predictions
 
 
+def review_check_queue(spark: SparkSession, root: str, out: str | None = None, k: int = 5) -> DataFrame:
+    """Every labelled review with predicted labels and their certainty, least certain first.
+
+    Labels are predicted out of fold, and their certainty is learned on the other folds too. The
+    queue is written as CSV to ``queue.csv`` in ``out``.
+    """
+    out = out or run_dir(spark, "review_check_queue")
+    labelled = _labelled_reviews(spark, root, TARGETS).select("id", "text", *TARGETS)
+    queue = None
+    for target in TARGETS:
+        found = out_of_fold_predictions(labelled, target, f"{out}/oof_{target}", k, with_score=True)
+        truth = labelled.select("id", F.col(target).alias("truth"))
+        found = found.join(truth, "id").withColumn("right", (F.col(target) == F.col("truth")).cast("int"))
+        judged = models.certainty_of_labels(found, k).select("id", target, F.col("certainty").alias(f"{target}_certainty"))
+        queue = judged if queue is None else queue.join(judged, "id")
+    lowest = F.least(*[f"{t}_certainty" for t in TARGETS])
+    ordered = queue.select("id", *TARGETS, *[f"{t}_certainty" for t in TARGETS], lowest.alias("certainty")).orderBy("certainty", "id")
+    write_csv(ordered, f"{out}/queue.csv")
+    return read_csv(spark, f"{out}/queue.csv", ordered.schema).orderBy("certainty", "id")
+
+
 # DuckDB SQL over views named as the tables, stating what each report returns.
 ENCODE_FEATURES_SQL = """
 WITH r AS (SELECT region, row_number() OVER (ORDER BY region) - 1 AS i

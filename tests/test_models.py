@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -141,3 +142,55 @@ def test_model_follows_the_table_and_takes_many_categories(spark, tmp_path):
     second, split = jobs.boosted_model(spark, str(tmp_path), iterations=2)
     assert split.count() == 800
     assert first.stages[-1].toDebugString != second.stages[-1].toDebugString
+
+
+def test_training_fits_once_and_reports_the_saved_model(spark, small_root, tmp_path, monkeypatch):
+    fits = []
+    monkeypatch.setattr(models, "fit_boosted", lambda train, fit=models.fit_boosted, **p: fits.append(1) or fit(train, **{**p, "iterations": 3}))
+    jobs.credit_model_training(spark, small_root, out=str(tmp_path))
+    assert len(fits) == 1
+    saved = jobs.feature_importance(spark, small_root, model_path=str(tmp_path / "model"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "importance")).orderBy(F.desc("importance"), "feature")) == rows_of(saved)
+
+
+def test_best_iteration_equals_scoring_every_cut_model(spark, root, tmp_path):
+    table = rows_of(jobs.best_boosting_iteration(spark, root, out=str(tmp_path), iterations=6))
+    assert [r[0] for r in table] == [1, 2, 3, 4, 5, 6]
+    best = [i for i, _, chosen in table if chosen]
+    assert best == [1 + [r[1] for r in table].index(max(r[1] for r in table))]
+    cut, split = jobs.boosted_model(spark, root, model_path=str(tmp_path / "model"))
+    assert cut.stages[-1].getNumTrees == best[0]
+    holdout = split.where("split = 'test'")
+    for n in range(1, best[0] + 1):
+        scored = models.positive_probability(models.first_trees(cut, n), holdout)
+        assert table[n - 1][1] == pytest.approx(_auc(scored, "default", "proba"), abs=1e-9)
+
+
+def test_best_iteration_without_a_class(spark, tmp_path):
+    rows = _applications(spark, 40, 2).withColumn("default", (F.col("application_id") == 1).cast("int"))
+    rows.write.parquet(str(tmp_path / "credit_applications.parquet"))
+    table = rows_of(jobs.best_boosting_iteration(spark, str(tmp_path), out=str(tmp_path / "out"), iterations=2))
+    assert table == [(1, None, False), (2, None, False)]
+
+
+def test_certainty_follows_the_share_of_right_labels(spark):
+    random.seed(5)
+    rows = [(i, i % 5, score, int(random.random() < score - 0.2)) for i, score in enumerate(random.uniform(0.5, 1) for _ in range(4000))]
+    judged = models.certainty_of_labels(spark.createDataFrame(rows, "id long, fold int, score double, right int"), 5).toPandas()
+    assert len(judged) == 4000 and judged["certainty"].between(0, 1).all()
+    for _, part in judged.groupby(judged["score"].rank(pct=True).mul(4).clip(upper=3.9).astype(int)):
+        assert abs(part["certainty"].mean() - part["right"].mean()) < 0.05
+
+
+def test_review_queue(spark, small_root, tmp_path):
+    queue = jobs.review_check_queue(spark, small_root, out=str(tmp_path))
+    rows = rows_of(queue)
+    labelled = spark.read.parquet(f"{small_root}/reviews.parquet").where("text IS NOT NULL AND category IS NOT NULL AND sentiment IS NOT NULL")
+    assert len(rows) == labelled.count() == len({r[0] for r in rows})
+    assert rows == sorted(rows, key=lambda r: (r[5], r[0])) and all(r[5] == min(r[3:5]) for r in rows)
+
+
+def test_fit_uses_a_bounded_number_of_rows(spark, small_root):
+    reviews = models.with_terms(spark.read.parquet(f"{small_root}/reviews.parquet").where("text IS NOT NULL AND category IS NOT NULL"))
+    whole, part = (models.fit_text_classifier(reviews, "category", max_rows=n) for n in (10**6, 50))
+    assert len(part.stages[0].stages[0].vocabulary) < len(whole.stages[0].stages[0].vocabulary)
