@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import byte_pieces, chat, line_copies, near_documents, near_vectors, packing, repetition, shards, token_counts, token_files
+from bizlens.llm import byte_pieces, chat, collocations, line_copies, near_documents, near_vectors, packing, repetition, shards, token_counts, token_files, whitening
 from bizlens.llm.vocabulary import vocabulary_path
 from bizlens.session import run_dir
 
@@ -74,6 +74,16 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return line_copies.drop_similar_lines(_table(spark, root, "documents"))
 
 
+def frequent_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases per language whose words stand together most above chance."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All usable embeddings on their four principal components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
 def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
     """How many vectors of the same label each vector nearly equals, and the group that these links make."""
     return near_vectors.link_vectors(_table(spark, root, "embeddings"))
