@@ -5,8 +5,8 @@ follow it, and the empty prefix one of single words. Tasks build stripes from th
 ones are merged word by word. The merged stripes hold all that scoring needs: how often a phrase
 occurs, how often its parts do, and how often its most frequent extension does.
 
-A phrase can't be frequent unless each pair of neighbours in it is. So pairs are counted first, by
-hash, and marked in a bitmap of fixed size. Chance hits in the bitmap cost work, never accuracy.
+A phrase can't be frequent unless all runs of two and three words in it are. So these are counted
+first, by hash, and marked in a bitmap of fixed size. Chance hits in the bitmap cost work, never accuracy.
 """
 
 from __future__ import annotations
@@ -30,15 +30,16 @@ LONGEST = 5  # words of a phrase
 LEAST = 100  # occurrences of a phrase that is worth scoring
 BEST = 2000  # phrases that are reported per language
 UNKNOWN = "und"  # the language of texts without one
-HELD = 400_000  # phrases, or pairs, that a task counts before it hands them on
-PAIR_BITS = 27  # the bitmap of frequent pairs has 2**27 bits, 16 MB
+HELD = 250_000  # phrases that a task counts before it hands them on
+HELD_RUNS = 2_000_000  # and runs of words
+RUN_BITS = 27  # the bitmap of frequent runs has 2**27 bits, 16 MB
 SLICES = 64  # stripes of the shortest prefixes are long, so they are merged in this many parts
 # Lower-cases A to Z, and turns all that ends a piece of text into a line feed.
 FOLD = bytes.maketrans(string.ascii_uppercase.encode() + b".,;:!?\v\f\r", string.ascii_lowercase.encode() + b"\n" * 9)
 
 
 class Words:
-    """The words of one batch: hashes that differ by language, and whether the next word is in the same piece."""
+    """The words of one batch, with hashes that differ by language."""
 
     def __init__(self, batch: pa.RecordBatch):
         self.langs = batch.column("lang").to_pylist()
@@ -46,12 +47,16 @@ class Words:
         self.data, self.start, self.end, self.text = found.data.tobytes(), found.start, found.end, found.text
         of_lang = np.array([hash_of(lang) for lang in self.langs], np.uint64)
         self.hash = mix(found.hash + of_lang[found.text]) if len(found.text) else found.hash
-        piece = np.cumsum(found.data == 10)[found.start]
-        self.joined = piece[1:] == piece[:-1]
+        self.piece = np.cumsum(found.data == 10)[found.start]
 
-    def pairs(self) -> np.ndarray:
-        """Hashes of all neighbours, also of those that a piece ends between."""
-        return mix(self.hash[:-1] * np.uint64(3) + self.hash[1:])
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each word: a hash of the ``size`` words from it on, and whether they are in one piece."""
+        whole, last = np.zeros(len(self.hash), bool), max(len(self.hash) - size + 1, 0)
+        whole[:last] = self.piece[:last] == self.piece[size - 1 :]
+        run = self.hash
+        for k in range(1, size):
+            run = mix(run * np.uint64(3) + np.roll(self.hash, -k))
+        return run, whole
 
     def phrase(self, first: int, words: int) -> tuple[str, str, str]:
         """Language, prefix and last word of the phrase of ``words`` words at ``first``."""
@@ -63,33 +68,32 @@ def hash_of(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(pair, n): hashes of neighbouring words with their counts, combined before they are handed on."""
-    found, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def _run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(run, n): hashes of runs of two and three words with their counts, combined before they are handed on."""
+    held: list[np.ndarray] = []
 
-    def held() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["pair", "n"])
+    def counted() -> pa.RecordBatch:
+        runs, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n.astype(np.int32))], ["run", "n"])
 
     for batch in batches:
         for part in slices([batch], "text"):
             words = Words(part)
-            new = words.pairs()[words.joined]
-            keys, at = np.unique(np.r_[found, new], return_inverse=True)
-            found, n = keys, np.bincount(at, np.r_[n, np.ones(len(new), np.int64)], len(keys)).astype(np.int64)
-            if len(found) > 4 * HELD:
-                yield held()
-                found, n = found[:0], n[:0]
-    yield held()
-
-
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap over the top bits of pair hashes, set where some pair occurs at least ``least`` times."""
-    counts = docs.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    slot = F.shiftrightunsigned("pair", 64 - PAIR_BITS) + 1
+            held += [run[whole] for run, whole in map(words.runs, (2, 3))]
+            if sum(map(len, held)) > HELD_RUNS:
+                yield counted()
+    yield counted()
+
+
+def frequent_runs(docs: DataFrame, least: int) -> np.ndarray:
+    """A bitmap over the top bits of run hashes, set where some run occurs at least ``least`` times."""
+    counts = docs.mapInArrow(_run_counts, "run long, n int").groupBy("run").agg(F.sum("n").alias("n"))
+    slot = F.shiftrightunsigned("run", 64 - RUN_BITS) + 1
     maps = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
     )
-    bits = np.zeros((1 << PAIR_BITS) // 8, np.uint8)
+    bits = np.zeros((1 << RUN_BITS) // 8, np.uint8)
     for row in maps.toLocalIterator():  # at most 4,096 maps of 4 KB
         part = np.frombuffer(row["bits"], np.uint8)
         bits[(row["at"] - 1) * len(part) :][: len(part)] = part
@@ -99,11 +103,16 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
 def stripes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """(lang, prefix, part, next): how often each word follows each prefix, as counted by single tasks.
 
-    ``docs`` has ``lang`` and ``text``. Phrases with a pair outside ``frequent`` are left out. The empty
+    ``docs`` has ``lang`` and ``text``. Phrases with a run outside ``frequent`` are left out. The empty
     prefix counts single words, and under the empty word all of them.
     """
     bitmap = docs.sparkSession.sparkContext.broadcast(frequent)
 
+    def marked(words: Words, size: int) -> np.ndarray:
+        run, whole = words.runs(size)
+        slot = run >> np.uint64(64 - RUN_BITS)
+        return whole & ((bitmap.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n: dict[int, int] = defaultdict(int)
         names: dict[int, tuple[str, str, str]] = {}
@@ -129,8 +138,7 @@ def stripes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 words = Words(part)
                 for text, size in enumerate(np.bincount(words.text, minlength=len(words.langs)).tolist()):
                     totals[words.langs[text]] += size
-                slot = words.pairs() >> np.uint64(64 - PAIR_BITS)
-                follows = words.joined & ((bitmap.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+                pairs, triples = marked(words, 2), marked(words, 3)
                 first, phrase = np.arange(len(words.hash)), words.hash
                 for size in range(1, LONGEST + 1):
                     keys, at, found = np.unique(phrase, return_index=True, return_counts=True)
@@ -138,9 +146,7 @@ def stripes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                         n[key] += times
                         if key not in names:
                             names[key] = words.phrase(i, size)
-                    last = first + size - 1
-                    longer = last < len(follows)
-                    longer[longer] = follows[last[longer]]
+                    longer = pairs[first] if size == 1 else triples[first + size - 2]
                     first = first[longer]
                     phrase = mix(phrase[longer] * np.uint64(5) + words.hash[first + size])
                 if len(names) > HELD:
@@ -168,7 +174,7 @@ def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", least:
     """
     folder = run_dir(docs.sparkSession, "collocations")
     named = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text"))
-    counted = stored(merged_stripes(stripes(named, frequent_pairs(named, least)), least), f"{folder}/stripes")
+    counted = stored(merged_stripes(stripes(named, frequent_runs(named, least)), least), f"{folder}/stripes")
 
     phrase = F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "word")
     known = counted.where(F.col("word") != "").select("lang", phrase.alias("phrase"), "n")
