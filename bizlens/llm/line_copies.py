@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bizlens.llm.arrow import slices, texts
 from bizlens.llm.counts import SLOTS, hashed_counts, slot
-from bizlens.llm.stored import stored
+from bizlens.llm.stored import free_name, stored
 from bizlens.llm.words import mix, scan
 from bizlens.session import run_dir
 
@@ -185,11 +185,12 @@ def drop_similar_lines(docs: DataFrame, similarity: float = SIMILARITY, key: str
     ``n_chars``, if there is such a column, is brought in line with the text. A text whose
     lines all go is empty afterwards; a null text stays null.
     """
-    gone = similar_lines(docs, similarity, key, text).groupBy("doc", "row").agg(F.collect_set("line").alias("_gone"))
-    gone = gone.select(F.col("doc").alias("_doc"), F.col("row").alias("_row"), "_gone")
-    same = F.col(key).cast("long").eqNullSafe(F.col("_doc")) & F.xxhash64(text).eqNullSafe(F.col("_row"))
-    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("_gone", i))
-    left = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    doc, row, lines = (free_name(docs, c) for c in ("_doc", "_row", "_lines"))
+    gone = similar_lines(docs, similarity, key, text).groupBy("doc", "row").agg(F.collect_set("line").alias(lines))
+    gone = gone.select(F.col("doc").alias(doc), F.col("row").alias(row), lines)
+    same = F.col(key).cast("long").eqNullSafe(F.col(doc)) & F.xxhash64(text).eqNullSafe(F.col(row))
+    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains(lines, i))
+    left = F.when(F.col(lines).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     out = docs.join(gone, same, "left").withColumn(text, left)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bizlens.llm.arrow import slices, texts
 from bizlens.llm.counts import hashed_counts, slot
 from bizlens.llm.graph import components, forest
-from bizlens.llm.stored import stored
+from bizlens.llm.stored import free_name, stored
 from bizlens.llm.words import mix, scan
 from bizlens.session import run_dir
 
@@ -225,8 +225,9 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of nearly equal documents, with all its columns: the one that :func:`near_groups` keeps."""
-    own = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))).alias("_doc"), F.xxhash64(text).alias("_row")
+    doc, row = free_name(docs, "_doc"), free_name(docs, "_row")
+    own = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))).alias(doc), F.xxhash64(text).alias(row)
     kept = near_groups(docs, similarity, key, text).where("kept")
-    kept = kept.select(F.coalesce("doc", F.lit(-(2**63))).alias("_doc"), F.col("row").alias("_row"))
-    left = docs.select("*", *own).join(kept, ["_doc", "_row"])
-    return left.dropDuplicates(["_doc", "_row"]).select(*docs.columns)
+    kept = kept.select(F.coalesce("doc", F.lit(-(2**63))).alias(doc), F.col("row").alias(row))
+    left = docs.select("*", *own).join(kept, [doc, row])
+    return left.dropDuplicates([doc, row]).select(*docs.columns)

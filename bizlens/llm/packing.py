@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.llm.arrow import rows, slices, texts
+from bizlens.llm.stored import free_name
 from bizlens.llm.vocabulary import ship, word_ids
 from bizlens.session import run_dir
 
@@ -170,14 +171,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, rounds: int = ROUNDS) -> D
     spark = pieces.sparkSession
     folder = run_dir(spark, "packing")
     pieces = pieces.drop("sequence_id", "offset")
-    pieces.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    part, row, ranked_at, ahead_at, place_at = (free_name(pieces, c) for c in ("_part", "_row", "_rank", "_ahead", "_place"))
+    pieces.withColumn(part, F.spark_partition_id()).withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     stored = spark.read.parquet(folder)
-    counts = stored.groupBy("length", "_part").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = counts.withColumn("_ahead", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    counts = stored.groupBy("length", part).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy("length").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = counts.withColumn(ahead_at, F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     histogram = np.zeros(capacity + 1, np.int64)
-    for row in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect():  # one row per length
-        histogram[row["length"]] = row["n"]
+    for found in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect():  # one row per length
+        histogram[found["length"]] = found["n"]
     places = _places(plan(histogram, rounds), capacity)
     runs = spark.sparkContext.broadcast((places["length"] << 44) + places["rank"]), spark.sparkContext.broadcast(places)
 
@@ -191,7 +193,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, rounds: int = ROUNDS) -> D
             "offset": found["offset"][at] + within * length.to_numpy(),
         })
 
-    rank = F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")) - 1
-    ranked = stored.withColumn("_rank", rank).join(ahead, ["length", "_part"])
-    placed = ranked.withColumn("_place", place("length", F.col("_rank") + F.col("_ahead")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    rank = F.row_number().over(Window.partitionBy("length", part).orderBy(row)) - 1
+    ranked = stored.withColumn(ranked_at, rank).join(ahead, ["length", part])
+    placed = ranked.withColumn(place_at, place("length", F.col(ranked_at) + F.col(ahead_at)))
+    return placed.select(*pieces.columns, f"{place_at}.sequence_id", f"{place_at}.offset")

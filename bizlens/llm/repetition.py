@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.llm.arrow import rows, slices, texts
+from bizlens.llm.stored import free_name
 from bizlens.llm.words import SPACES, Pieces, mix, powers_up_to, scan
 
 SYMBOLS = b"#*$%&|<>"
@@ -149,3 +150,10 @@ def quality(
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & fine)
     )
+
+
+def drop_poor(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows that :func:`quality` keeps, with all their columns as they were."""
+    apart = {c: free_name(docs, f"_{c}") for c in docs.columns if c in {*(f.split()[0] for f in MEASURES.split(", ")), "base_failed", "kept"}}
+    judged = quality(docs.withColumnsRenamed(apart), apart.get(text, text))
+    return judged.where("kept").select(*[F.col(apart.get(c, c)).alias(c) for c in docs.columns])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.llm.stored import free_name
 from bizlens.session import run_dir
 
 ROW_BYTES = 16  # what a row takes besides its text
@@ -27,33 +28,30 @@ def shard_by_bytes(rows: DataFrame, shards: int, size: Column) -> DataFrame:
     two rows. ``size`` must be positive. Equal rows are separate rows; columns of ``rows``
     named like the added ones are replaced; a table without rows gives none. The rows are
     written to the shared folder first, so that their order can't change between steps:
-    select no more columns than the result needs.
+    select no more columns than the result needs. Places are worked out from sizes alone and
+    joined to the rows in the end.
     """
     folder = run_dir(rows.sparkSession, "shards")
     sized = rows.withColumn("size", size).drop("shard", "slot")
-    named = sized.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
-    named.write.parquet(folder)
+    at = free_name(sized, "_row")
+    sized.withColumn(at, F.monotonically_increasing_id()).write.parquet(folder)
     stored = rows.sparkSession.read.parquet(folder)
+    # An id counts the rows of a partition in its lower 33 bits, below the number of the partition.
+    places = stored.select(F.shiftright(at, 33).cast("int").alias("part"), F.col(at).alias("row"), "size")
 
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
-    totals = stored.groupBy("_part").agg(F.sum("size").alias("_bytes"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    totals = places.groupBy("part").agg(F.sum("size").alias("bytes"))
     ahead = totals.select(
-        "_part", F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_ahead"),
-        F.sum("_bytes").over(Window.partitionBy()).alias("_total"),
+        "part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("ahead"), F.sum("bytes").over(Window.partitionBy()).alias("total"),
     )
-    inside = Window.partitionBy("_part").orderBy("_row")
+    begin = F.col("ahead") + F.sum("size").over(Window.partitionBy("part").orderBy("row")) - F.col("size")
     placed = (
-        stored.withColumn("_until", F.sum("size").over(inside))
-        .join(ahead, "_part")
-        .withColumn("_begin", F.col("_ahead") + F.col("_until") - F.col("size"))
-        .withColumn("shard", F.floor(F.col("_begin") * F.lit(shards) / F.col("_total")).cast("int"))
-        .withColumn("_slot", F.row_number().over(Window.partitionBy("_part", "shard").orderBy("_row")) - 1)
-    )
-    counts = placed.groupBy("shard", "_part").agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    first = counts.select("shard", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first"))
-    return (
-        placed.join(first, ["shard", "_part"])
-        .withColumn("slot", F.col("_first") + F.col("_slot"))
-        .select(*sized.columns, "shard", "slot")
+        places.join(ahead, "part")
+        .withColumn("shard", F.floor(begin * F.lit(shards) / F.col("total")).cast("int"))
+        .withColumn("slot", F.row_number().over(Window.partitionBy("part", "shard").orderBy("row")) - 1)
     )
+    counts = placed.groupBy("shard", "part").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = counts.select("shard", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    found = placed.join(first, ["shard", "part"]).select(F.col("row").alias(at), "shard", (F.col("first") + F.col("slot")).alias("slot"))
+    return stored.join(found, at).select(*sized.columns, "shard", "slot")

@@ -15,7 +15,6 @@ the offsets and unpacked with numpy. Files are in ascending order of keys.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -109,9 +108,12 @@ def write_file(path: str, texts: Iterator[tuple[int, np.ndarray]], bits: int) ->
     return len(keys), n_ids
 
 
-def as_uri(folder: str) -> str:
-    """``folder`` with a scheme; one without names the local file system."""
-    return folder if re.match(r"\w+:", folder) else f"file://{folder}"
+def as_uri(spark: SparkSession, folder: str) -> str:
+    """The full address of ``folder`` in the file system that Spark takes it to be in, as pyarrow spells it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(uri.getScheme(), uri.getScheme())
+    return f"{scheme}://{uri.getRawAuthority() or ''}{uri.getRawPath()}"
 
 
 def write_token_files(
@@ -124,7 +126,8 @@ def write_token_files(
     their ids. ``folder`` must be a new place that all executors share;
     ``folder/manifest`` lists its files. A table without rows gives no files.
     """
-    spark, folder = docs.sparkSession, as_uri(folder)
+    spark = docs.sparkSession
+    target = as_uri(spark, folder)
     shared = ship(spark, vocabulary)
     bits = max(vocabulary_size(shared.value) - 1, end_id, 1).bit_length()
     docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NULL_KEY)).alias("key"), F.col(text).alias("text"))
@@ -148,7 +151,7 @@ def write_token_files(
                 for b in chain([head], batches)
                 for key, ids in zip(b.column("key").to_pylist(), b.column("ids").to_pylist())
             )
-            n_texts, n_ids = write_file(f"{folder}/{name}", pairs, bits)
+            n_texts, n_ids = write_file(f"{target}/{name}", pairs, bits)
             yield pa.RecordBatch.from_pydict({"file": [name], "n_texts": [n_texts], "n_ids": [n_ids]})
 
     encoded = docs.mapInArrow(encode, "key long, file int, ids binary")
@@ -162,10 +165,10 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
     ``ids`` are little-endian unsigned 32-bit integers. Each file is read by one task, some
     thousand texts at a time.
     """
-    folder = as_uri(folder)
+    target = as_uri(spark, folder)
     listed = spark.read.parquet(f"{folder}/manifest").orderBy("file").collect()  # one row per file
     starts = np.cumsum([0, *[r["n_ids"] for r in listed]]).tolist()
-    files = spark.createDataFrame([(f"{folder}/{r['file']}", s) for r, s in zip(listed, starts)], "path string, start long")
+    files = spark.createDataFrame([(f"{target}/{r['file']}", s) for r, s in zip(listed, starts)], "path string, start long")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, start in ((r["path"], r["start"]) for b in batches for r in b.to_pylist()):

@@ -21,6 +21,8 @@ from bizlens.llm.words import Pieces, scan
 REMEMBERED = 300_000
 # Longer pieces are encoded but not remembered.
 LONGEST_REMEMBERED = 64
+TOGETHER = 256  # words that are encoded as one text
+WORD_END = "</w>"  # what tokens at the end of a word are marked with
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -83,9 +85,34 @@ def _encode(vocabulary: bytes, texts: list[bytes]) -> list[bytes]:
     return [np.array(e.ids, "<u4").tobytes() for e in found]
 
 
+@lru_cache(maxsize=2)
+def _ends_word(vocabulary: bytes) -> np.ndarray:
+    """For each id of a vocabulary with marked word ends, whether it ends a word."""
+    ends = np.zeros(vocabulary_size(vocabulary), bool)
+    for token, at in _tokenizer(vocabulary).get_vocab().items():
+        ends[at] = token.endswith(WORD_END)
+    return ends
+
+
+def _encode_words(vocabulary: bytes, words: list[bytes]) -> list[bytes]:
+    """The ids of each word. Words of letters alone are encoded many at a time, as one text that is cut at their ends."""
+    letters = [i for i, w in enumerate(words) if w.decode().isalpha()]
+    found: list[bytes | None] = [None] * len(words)
+    groups = [letters[at : at + TOGETHER] for at in range(0, len(letters), TOGETHER)]
+    for group, joined in zip(groups, _encode(vocabulary, [b" ".join(map(words.__getitem__, g)) for g in groups])):
+        ends = 4 * (np.flatnonzero(_ends_word(vocabulary)[np.frombuffer(joined, "<u4")]) + 1)
+        if len(ends) == len(group):  # else the tokenizer cuts within a word, and each is encoded by itself
+            for i, start, end in zip(group, [0, *ends.tolist()], ends.tolist()):
+                found[i] = joined[start:end]
+    others = [i for i, ids in enumerate(found) if ids is None]
+    for i, ids in zip(others, _encode(vocabulary, [words[i] for i in others])):
+        found[i] = ids
+    return found
+
+
 @lru_cache(maxsize=2)
 def _word_memory(vocabulary: bytes) -> Remembered:
-    return Remembered(partial(_encode, vocabulary))
+    return Remembered(partial(_encode_words, vocabulary))
 
 
 def word_ids(vocabulary: bytes, texts: list[str]) -> list[np.ndarray]:

@@ -15,7 +15,7 @@ from bizlens.session import run_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short or repeat themselves."""
-    return repetition.quality(docs).where("kept").select(*docs.columns)
+    return repetition.drop_poor(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
