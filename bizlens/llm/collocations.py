@@ -32,6 +32,7 @@ BEST = 2000  # phrases that are reported per language
 UNKNOWN = "und"  # the language of texts without one
 HELD = 250_000  # phrases that a task counts before it hands them on
 HELD_RUNS = 2_000_000  # and runs of words
+SLICE_BYTES = 700_000  # text that is worked on at once
 RUN_BITS = 27  # the bitmap of frequent runs has 2**27 bits, 16 MB
 SLICES = 64  # stripes of the shortest prefixes are long, so they are merged in this many parts
 # Lower-cases A to Z, and turns all that ends a piece of text into a line feed.
@@ -78,7 +79,7 @@ def _run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n.astype(np.int32))], ["run", "n"])
 
     for batch in batches:
-        for part in slices([batch], "text"):
+        for part in slices([batch], "text", SLICE_BYTES):
             words = Words(part)
             held += [run[whole] for run, whole in map(words.runs, (2, 3))]
             if sum(map(len, held)) > HELD_RUNS:
@@ -88,7 +89,8 @@ def _run_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def frequent_runs(docs: DataFrame, least: int) -> np.ndarray:
     """A bitmap over the top bits of run hashes, set where some run occurs at least ``least`` times."""
-    counts = docs.mapInArrow(_run_counts, "run long, n int").groupBy("run").agg(F.sum("n").alias("n"))
+    # Tasks have combined their runs already, so these are dealt at once and not combined again before the shuffle.
+    counts = docs.mapInArrow(_run_counts, "run long, n int").repartition("run").groupBy("run").agg(F.sum("n").alias("n"))
     slot = F.shiftrightunsigned("run", 64 - RUN_BITS) + 1
     maps = counts.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
@@ -134,7 +136,7 @@ def stripes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             ], ["lang", "prefix", "part", "next"])
 
         for batch in batches:
-            for part in slices([batch], "text"):
+            for part in slices([batch], "text", SLICE_BYTES):
                 words = Words(part)
                 for text, size in enumerate(np.bincount(words.text, minlength=len(words.langs)).tolist()):
                     totals[words.langs[text]] += size
