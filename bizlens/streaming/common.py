@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from bizlens.sources.tables import schema_of, table_path
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _folders(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of the folders in the folder ``path``; None if it is a file."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(p).isDirectory())
+    if not fs.getFileStatus(p).isDirectory():
+        return None
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
 def stream_table(
@@ -28,8 +30,11 @@ def stream_table(
     reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, source):
-        return reader.option("recursiveFileLookup", "true").parquet(source)
+    folders = _folders(spark, source)
+    if folders is not None:
+        # Folders such as status=delivered hold a column in their names, which a recursive search would lose.
+        partitioned = any("=" in f for f in folders)
+        return reader.option("recursiveFileLookup", str(not partitioned).lower()).parquet(source)
     folder, _, file_name = source.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 

@@ -35,5 +35,14 @@ def test_stream_reads_files_of_any_name(spark, root, tmp_path):
     assert spark.table("any_name").count() == spark.read.parquet(str(folder)).count()
 
 
+def test_stream_reads_columns_from_folder_names(spark, root, tmp_path):
+    orders = spark.read.parquet(f"{root}/shop_orders.parquet").where("status IS NOT NULL")
+    orders.write.partitionBy("status").parquet(str(tmp_path / "orders"))
+    query = stream_table(spark, str(tmp_path / "orders"), "shop_orders").writeStream.format("memory").queryName("partitioned").trigger(availableNow=True).start()
+    query.awaitTermination()
+    count = lambda df: sorted(tuple(r) for r in df.groupBy("status").count().collect())
+    assert count(spark.table("partitioned")) == count(orders)
+
+
 def test_run_folder_is_left_to_the_writer(spark):
     assert not os.path.exists(run_dir(spark, "test").removeprefix("file:"))
