@@ -7,6 +7,7 @@ names a saved one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bizlens.operators import evaluation as ev
 from bizlens.operators import models, sampling
+from bizlens.operators.explanations import explain_boosted
 from bizlens.operators.scoring import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from bizlens.plans.reviews import TARGETS
 from bizlens.session import run_dir
@@ -52,19 +54,22 @@ def encode_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _fit(train: DataFrame, settings: dict) -> PipelineModel:
+    """The boosted model of the applications in ``train``, weighted by class."""
+    weighted = sampling.class_weights(train, "default").withColumn("label", F.col("default").cast("double"))
+    weighted = models.for_iterations(weighted)
+    model = models.fit_boosted(weighted, **settings)
+    weighted.unpersist()
+    return model
+
+
 def boosted_model(spark: SparkSession, root: str, model_path: str | None = None, **params) -> tuple[PipelineModel, DataFrame]:
     """The class-weighted boosted model and the split; the model is fitted on the training part or loaded."""
     settings = {**BOOSTED, **params}
     split = _split(spark, root, seed=settings["seed"])
     if model_path:
         return PipelineModel.load(model_path), split
-    train = sampling.class_weights(split.where(F.col("split") == "train"), "default").withColumn(
-        "label", F.col("default").cast("double")
-    )
-    train = models.for_iterations(train)
-    model = models.fit_boosted(train, **settings)
-    train.unpersist()
-    return model, split
+    return _fit(split.where(F.col("split") == "train"), settings), split
 
 
 def _scores(model: PipelineModel, df: DataFrame, digits: int | None = 3) -> DataFrame:
@@ -121,6 +126,52 @@ def best_boosting_iteration(
     return spark.read.parquet(f"{out}/auc").orderBy("iteration")
 
 
+def default_explanations(spark: SparkSession, root: str, model_path: str | None = None, **params) -> DataFrame:
+    """What each feature adds to the log-odds of default of every application."""
+    model, split = boosted_model(spark, root, model_path, **params)
+    return explain_boosted(model, split, "application_id")
+
+
+def default_model_tuning(
+    spark: SparkSession, root: str, out: str | None = None, depths: Sequence[int] = (4, 6), rates: Sequence[float] = (0.05, 0.1),
+    folds: int = 3, parallelism: int = 6, **params,
+) -> DataFrame:
+    """Mean AUC over the folds for each tree depth and learning rate, and the holdout AUC of the best pair.
+
+    Only the training part takes part in the choice. The fits are independent Spark jobs, and
+    ``parallelism`` of them run at once. Of equal pairs the smaller depth, then the smaller rate,
+    is best. Published under ``out``: ``tuning``, the returned table, and ``model``, fitted with
+    the best pair on the whole training part. A fold without both classes is left out.
+    """
+    out = out or run_dir(spark, "default_model_tuning")
+    settings = {**BOOSTED, **params}
+    train = _split(spark, root, seed=settings["seed"]).where(F.col("split") == "train")
+    sampling.stratified_folds(train, "application_id", "default", folds, settings["seed"]).write.mode("overwrite").parquet(f"{out}/folds")
+    folded = spark.read.parquet(f"{out}/folds")
+    pairs = [(depth, rate) for depth in sorted(depths) for rate in sorted(rates)]
+
+    def score(run: int) -> None:
+        (depth, rate), fold = pairs[run // folds], run % folds
+        model = _fit(folded.where(F.col("fold") != fold), {**settings, "depth": depth, "rate": rate})
+        scored = models.positive_probability(model, folded.where(F.col("fold") == fold))
+        scored.select(F.col("default").alias("label"), F.col("proba").alias("score")).write.mode("overwrite").parquet(f"{out}/scores/run={run}")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(score, range(len(pairs) * folds)))
+    areas = ev.roc_auc(spark.read.parquet(f"{out}/scores"), "run").collect()  # one row per fit
+    held = [[r["auc"] for r in areas if r["run"] // folds == i and r["auc"] is not None] for i in range(len(pairs))]
+    means = [sum(found) / len(found) if found else None for found in held]
+    best = max(range(len(pairs)), key=lambda i: (means[i] is not None, means[i] or 0.0, -i))
+    model, split = boosted_model(spark, root, **{**settings, "depth": pairs[best][0], "rate": pairs[best][1]})
+    model.write().overwrite().save(f"{out}/model")
+    holdout = models.positive_probability(model, split.where(F.col("split") == "test"))
+    area = ev.roc_auc(holdout.select(F.lit("best").alias("model"), F.col("default").alias("label"), F.col("proba").alias("score"))).first()
+    table = [(*pair, means[i], i == best, area["auc"] if area and i == best else None) for i, pair in enumerate(pairs)]
+    schema = "depth int, learning_rate double, mean_auc double, best boolean, test_auc double"
+    spark.createDataFrame(table, schema).write.mode("overwrite").parquet(f"{out}/tuning")
+    return spark.read.parquet(f"{out}/tuning").orderBy("depth", "learning_rate")
+
+
 def saved_model_scoring(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Save the model (overwriting), reload it in a new session, and score with the copy."""
     path = path or f"{run_dir(spark, 'saved_model_scoring')}/model"
