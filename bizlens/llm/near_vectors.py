@@ -11,6 +11,7 @@ The union of these candidates is verified by cosine in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -22,9 +23,10 @@ from bizlens.llm.graph import components, forest
 from bizlens.session import run_dir
 
 COSINE = 0.98
-BLOCK = 8  # dimensions of a block
-GRID = 2  # of them, those that cells are cut along
-CELL = 3.0  # side of a cell, in distances that a block may have
+BLOCK = 32  # dimensions of a block
+GRID = 4  # of them, those that cells are cut along
+CELL = 2.0  # side of a cell, in distances that a block may have
+LEAST_CELL = 1e-3  # so that cells can be numbered even if only equal directions match
 TILE = 1024  # vectors that are compared at once; larger cells are split into tiles
 SLACK = 1e-6  # for rounding in the filters
 
@@ -42,20 +44,20 @@ def _cells(rotated: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, int,
     """For each block: which vectors lie in (own) or may reach into (guest) which cells.
 
     A vector is a guest only in neighbour cells that come later, so two vectors in
-    neighbour cells meet once.
+    neighbour cells meet once. A cell's number holds 16 bits for each dimension of the grid.
     """
-    side = CELL * reach
-    steps = [(x, y) for x in (-1, 0, 1) for y in (-1, 0, 1) if (x, y) >= (0, 0)]
+    side = max(CELL * reach, LEAST_CELL)
+    steps = [step for step in product((-1, 0, 1), repeat=GRID) if step >= (0,) * GRID]
     for block, first in enumerate(range(0, rotated.shape[1], BLOCK)):
-        place = rotated[:, first : first + GRID]
-        if place.shape[1] < GRID:
-            place = np.pad(place, ((0, 0), (0, GRID - place.shape[1])))
+        place = rotated[:, first : min(first + GRID, first + BLOCK)]
+        place = np.pad(place, ((0, 0), (0, GRID - place.shape[1])))
         cell = np.floor(place / side)
         within = place - cell * side
         for step in steps:
             gap = np.where(np.array(step) > 0, side - within, np.where(np.array(step) < 0, within, 0))
             near = np.flatnonzero((gap**2).sum(axis=1) <= reach**2 + SLACK)
-            yield near, block, (cell[near] + step).astype(np.int32), step == (0, 0)
+            number = (cell[near] + step).astype(np.int64) + (1 << 15)
+            yield near, block, number @ (1 << 16 * np.arange(GRID, dtype=np.int64)), not any(step)
 
 
 def _matches(own: np.ndarray, other: np.ndarray, block: int, turn: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -94,9 +96,11 @@ def link_vectors(
     and not null; rows with the same key count as one vector with the links of all.
     """
     spark, folder = vectors.sparkSession, run_dir(vectors.sparkSession, "vectors")
+    single = vectors.schema[vector].dataType.simpleString() == "array<float>"  # such vectors are passed on as they are
+    entry = "float" if single else "double"
     named = vectors.select(
         F.col(key).cast("long").alias("id"), F.col(label).cast("string").alias("label"),
-        F.col(vector).cast("array<double>").alias("v"),
+        F.col(vector).cast(f"array<{entry}>").alias("v"),
     )
     fit = named.where(
         F.col("label").isNotNull() & F.col("id").isNotNull() & F.exists("v", lambda x: x != 0)
@@ -106,21 +110,22 @@ def link_vectors(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in (b.to_pandas() for b in batches):
             for size, rows in frame.groupby(frame["v"].map(len)):
-                rotated = unit(np.stack(rows["v"])) @ rotation(size)
+                rotated = unit(np.stack(rows["v"]).astype(float)) @ rotation(size)
                 for near, block, cell, own in _cells(rotated, np.sqrt((2 - 2 * cosine) * min(1, BLOCK / size))):
-                    out = rows.iloc[near].assign(size=size, block=block, x=cell[:, 0], y=cell[:, 1], own=own)
+                    out = rows.iloc[near].assign(size=size, block=block, cell=cell, own=own)
                     yield pa.RecordBatch.from_pandas(out, schema=dealt, preserve_index=False)
 
     dealt = pa.schema([
-        ("id", pa.int64()), ("label", pa.string()), ("v", pa.list_(pa.float64())), ("size", pa.int32()),
-        ("block", pa.int32()), ("x", pa.int32()), ("y", pa.int32()), ("own", pa.bool_()),
+        ("id", pa.int64()), ("label", pa.string()), ("v", pa.list_(pa.float32() if single else pa.float64())), ("size", pa.int32()),
+        ("block", pa.int32()), ("cell", pa.int64()), ("own", pa.bool_()),
     ])
-    cell = ["label", "size", "block", "x", "y"]
-    fit.mapInArrow(deal, "id long, label string, v array<double>, size int, block int, x int, y int, own boolean").write.parquet(f"{folder}/cells")
+    cell = ["label", "size", "block", "cell"]
+    fit.mapInArrow(deal, f"id long, label string, v array<{entry}>, size int, block int, cell long, own boolean").write.parquet(f"{folder}/cells")
     members = spark.read.parquet(f"{folder}/cells")
 
-    # A cell of n vectors is split into tiles, and each pair of tiles is a group of its own.
-    tiles = members.groupBy(*cell).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    # A cell of n vectors is split into tiles, and each pair of tiles is a group of its own. Guests alone don't meet.
+    tiles = members.groupBy(*cell).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count_if("own").alias("owners"), F.count("*").alias("n"))
+    tiles = tiles.where("owners > 0 AND n > 1").drop("owners", "n")
     split = members.join(tiles, cell).withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
     other = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(F.least(t, "tile").alias("low"), F.greatest(t, "tile").alias("high")))
     pairs = split.withColumn("pair", F.explode(other)).select("*", "pair.*").drop("pair", "tiles")
@@ -128,7 +133,7 @@ def link_vectors(
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         size, block, low, high = (int(group[c].iloc[0]) for c in ("size", "block", "low", "high"))
         turn, found = rotation(size), []
-        ids, own, tile, v = group["id"].to_numpy(), group["own"].to_numpy(), group["tile"].to_numpy(), np.stack(group["v"])
+        ids, own, tile, v = group["id"].to_numpy(), group["own"].to_numpy(), group["tile"].to_numpy(), np.stack(group["v"]).astype(float)
         first = np.flatnonzero(own & (tile == low))
         second = np.flatnonzero(own & (tile == high))
         guests = np.flatnonzero(~own & (tile == high)), np.flatnonzero(~own & (tile == low))

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from bizlens.llm import jobs, line_copies, near_documents, near_vectors, packing, shards, token_files
@@ -77,16 +78,18 @@ def test_near_documents(spark):
     assert near_documents.drop_near_copies(docs).count() == len(set(expected.values()))
 
 
-def test_linked_vectors(spark):
+@pytest.mark.parametrize("size, entry", [(16, "double"), (80, "float")])
+def test_linked_vectors(spark, size, entry):
     rng = np.random.default_rng(6)
-    v = rng.normal(size=(12, 16))[rng.integers(0, 12, 150)] + rng.normal(size=(150, 16)) * 0.12
+    v = rng.normal(size=(12, size))[rng.integers(0, 12, 150)] + rng.normal(size=(150, size)) * 0.14
+    v = v.astype(np.float32).astype(float)
     rows = [(i, x.tolist(), int(i % 2)) for i, x in enumerate(v)]
-    rows += [(200, None, 1), (201, [0.0] * 16, 1), (202, [float("nan")] * 16, 1), (203, [None] * 16, 1), (204, v[0].tolist(), None)]
+    rows += [(200, None, 1), (201, [0.0] * size, 1), (202, [float("nan")] * size, 1), (203, [None] * size, 1), (204, v[0].tolist(), None)]
     unit = v / np.linalg.norm(v, axis=1, keepdims=True)
     links = [(a, b) for a in range(150) for b in range(150) if a < b and a % 2 == b % 2 and unit[a] @ unit[b] >= 0.98]
     number, least = Counter(x for pair in links for x in pair), groups([r[0] for r in rows], links)
-    found = near_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
-    assert links and {(r.vec_id, r.n_links, r.component_id, r.kept) for r in found.collect()} == {(i, number[i], least[i], least[i] == i) for i in least}
+    found = near_vectors.link_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<{entry}>, label int"))
+    assert 50 < len(links) < 900 and {(r.vec_id, r.n_links, r.component_id, r.kept) for r in found.collect()} == {(i, number[i], least[i], least[i] == i) for i in least}
 
 
 def test_shards_files_and_packing(spark, tmp_path):
