@@ -4,8 +4,9 @@ How many pieces there are of each length is all that the plan needs, so it is ma
 histogram of at most ``capacity`` lengths, whatever the size of the table. The plan is a
 linear program over configurations (sets of lengths that fit into one sequence).
 Multiplicative weights solve it: every length has a price, a knapsack finds the most
-valuable configurations at these prices, and lengths that they use too little become
-dearer. Whole multiples of the configurations are kept, and best fit places the rest.
+valuable configurations at these prices, and lengths that they use become cheaper. Whole
+multiples of full configurations are used, and best fit places the few pieces that are left
+or were held back.
 Each piece then looks up its place by its rank among the pieces of its length.
 """
 
@@ -27,8 +28,9 @@ from bizlens.llm.vocabulary import ship, word_ids
 from bizlens.session import run_dir
 
 CAPACITY = 4096
-ROUNDS = 24  # price changes before the configurations are counted
-STEP = 0.5  # how strongly a round changes a price
+STEP = 0.25  # share of a length's pieces that a configuration may take before prices change
+REST = 0.05  # share of the pieces, spread over all lengths, that is held back to fill gaps at the end
+RATE = 0.5  # how strongly the share of pieces that have a place lowers a price
 
 
 def token_pieces(
@@ -63,63 +65,66 @@ def token_pieces(
     return docs.select(key, text).mapInArrow(run, schema)
 
 
-def _best_values(price: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each room, the value of the best set of lengths that fits, and one length of that set (0: none).
+def _best_values(price: np.ndarray) -> np.ndarray:
+    """For each room, the value of the best lengths that fill it exactly, minus infinity if none do.
 
     ``price[l]`` is the price of length l, minus infinity if there is no piece of it.
     """
-    best, pick = np.zeros(len(price)), np.zeros(len(price), np.int64)
+    best = np.full(len(price), -np.inf)
+    best[0] = 0
     for room in range(1, len(price)):
-        values = price[1 : room + 1] + best[room - 1 :: -1]
-        at = int(values.argmax())
-        best[room], pick[room] = (values[at], at + 1) if values[at] > best[room - 1] else (best[room - 1], 0)
-    return best, pick
+        best[room] = (price[1 : room + 1] + best[room - 1 :: -1]).max()
+    return best
 
 
-def _fill(pick: np.ndarray, room: int) -> list[int]:
-    found = []
+def _configuration(first: int, best: np.ndarray, price: np.ndarray, left: np.ndarray) -> Counter[int] | None:
+    """The best lengths that fill a sequence together with ``first``, never more of one than are ``left``."""
+    price, held, room = np.where(left > 0, price, -np.inf), Counter({first: 1}), len(price) - 1 - first
+    if left[first] == 1:
+        price[first] = -np.inf
     while room > 0:
-        length = int(pick[room])
-        found += [length] * (length > 0)
-        room -= length or 1
-    return found
-
-
-def configurations(counts: np.ndarray, rounds: int = ROUNDS) -> Counter[tuple[int, ...]]:
-    """A fractional solution: how often to use each configuration, to cover ``counts[l]`` pieces of length l."""
-    capacity = len(counts) - 1
-    lengths = np.flatnonzero(counts)
-    weight, used, total = np.ones(len(counts)), np.zeros(len(counts)), Counter()
-    for _ in range(rounds):
-        price = np.where(counts > 0, weight * np.arange(len(counts)) / capacity, -np.inf)
-        _, pick = _best_values(price)
-        cover = np.zeros(len(counts))
-        for length in lengths[::-1].tolist():  # the best configuration with each length that still lacks cover
-            lack = counts[length] - cover[length]
-            if lack > 0:
-                found = [length, *_fill(pick, capacity - length)]
-                share = lack / found.count(length)
-                total[tuple(found)] += share / rounds
-                np.add.at(cover, found, share)
-        used += cover / rounds
-        over = np.divide(cover, counts, out=np.ones(len(counts)), where=counts > 0)
-        weight *= np.exp(STEP * np.clip(1 - over, -1, 1) * 0.1)
-    scale = np.max(np.divide(used, counts, out=np.ones(len(counts)), where=counts > 0)[lengths], initial=1)
-    return Counter({c: x / min(scale, 2.0) for c, x in total.items()})
-
-
-def plan(counts: np.ndarray, rounds: int = ROUNDS) -> list[tuple[int, Counter[int]]]:
-    """How many sequences to fill with which lengths; every piece in ``counts`` has a place in one."""
-    left = counts.astype(np.int64).copy()
+        values = price[1 : room + 1] + best[room - 1 :: -1]
+        length = int(values.argmax()) + 1
+        if values[length - 1] == -np.inf:
+            return None
+        held[length] += 1
+        room -= length
+        if held[length] == left[length]:
+            price[length] = -np.inf
+    return held
+
+
+def configurations(counts: np.ndarray) -> tuple[list[tuple[int, Counter[int]]], np.ndarray]:
+    """How often to use which full configurations, and how many pieces of each length they leave.
+
+    In each round a length's price falls by the share of its pieces that has a place, and one
+    whose pieces all have a place is out. A configuration is used for at most ``STEP`` of the
+    pieces of any of its lengths before prices change, rounded down but at least once.
+    """
+    left, weight, size = counts.astype(np.int64).copy(), np.ones(len(counts)), np.arange(len(counts)) / (len(counts) - 1)
     groups: list[tuple[int, Counter[int]]] = []
-    for found, share in configurations(counts, rounds).most_common():
-        held = Counter(found)
-        times = min(int(share), *(int(left[length]) // n for length, n in held.items()))
-        if times > 0:
-            groups.append((times, held))
-            for length, n in held.items():
-                left[length] -= times * n
-    return _best_fit(groups, left)
+    while True:
+        before = left.copy()
+        price = np.where(left > 0, weight * size, -np.inf)
+        best = _best_values(price)
+        for first in np.flatnonzero(left)[::-1].tolist():
+            held = _configuration(first, best, price, left) if left[first] else None
+            if held:
+                most = min(int(left[length]) // n for length, n in held.items())
+                times = min(most, max(1, int(min(STEP * counts[length] / n for length, n in held.items()))))
+                groups.append((times, held))
+                for length, n in held.items():
+                    left[length] -= times * n
+        if (left == before).all():
+            return groups, left
+        weight *= np.exp(-RATE * np.divide(before - left, counts, out=np.zeros(len(counts)), where=counts > 0))
+
+
+def plan(counts: np.ndarray) -> list[tuple[int, Counter[int]]]:
+    """How many sequences to fill with which lengths; every piece in ``counts`` has a place in one."""
+    held_back = np.diff(np.floor(np.cumsum(counts) * REST), prepend=0).astype(np.int64)
+    groups, left = configurations(counts - held_back)
+    return _best_fit(groups, left + held_back)
 
 
 def _best_fit(groups: list[tuple[int, Counter[int]]], left: np.ndarray) -> list[tuple[int, Counter[int]]]:
@@ -162,7 +167,7 @@ def _places(groups: list[tuple[int, Counter[int]]], capacity: int) -> dict[str,
     return dict(zip(("length", "rank", "each", "sequence", "offset"), table.T))
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, rounds: int = ROUNDS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``; other columns stay.
 
     Pieces fill each sequence from offset 0 without gaps. Equal rows each get a place. The
@@ -180,7 +185,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, rounds: int = ROUNDS) -> D
     histogram = np.zeros(capacity + 1, np.int64)
     for found in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect():  # one row per length
         histogram[found["length"]] = found["n"]
-    places = _places(plan(histogram, rounds), capacity)
+    places = _places(plan(histogram), capacity)
     runs = spark.sparkContext.broadcast((places["length"] << 44) + places["rank"]), spark.sparkContext.broadcast(places)
 
     @F.pandas_udf("sequence_id long, offset long")

@@ -103,6 +103,27 @@ def test_plan_places_every_piece_in_nearly_the_fewest_sequences(n):
     assert sum(times for times, _ in groups) <= -(-lengths.sum() // 512) * 1.03 + 1
 
 
+def test_full_configurations_take_most_pieces():
+    lengths = np.clip(np.random.default_rng(3).lognormal(4, 1, 5000).astype(int), 1, 512)
+    counts = np.bincount(lengths, minlength=513)
+    groups, left = packing.configurations(counts)
+    taken = np.zeros(513, int)
+    for times, held in groups:
+        assert times > 0 and sum(length * k for length, k in held.items()) == 512
+        for length, k in held.items():
+            taken[length] += times * k
+    assert (taken + left == counts).all() and left.sum() < 0.05 * len(lengths)
+    assert sum(times for times, _ in packing.plan(counts)) == -(-lengths.sum() // 512)
+
+
+def test_lengths_that_fill_no_sequence():
+    counts = np.zeros(11, int)
+    counts[[3, 7]] = 5, 1  # 7 + 3 is full, and no other three lengths are
+    groups, left = packing.configurations(counts)
+    assert [(times, dict(held)) for times, held in groups] == [(1, {7: 1, 3: 1})] and left[3] == 4
+    assert sum(times for times, _ in packing.plan(counts)) == 3
+
+
 def test_chat_round_trip(spark):
     said = ["<|end|>", r"<\|turn|>", "", None, "<", "|x", "日本 <|endoftext|>", "</s>[INST]"]
     rows = [(i % 3, i, ("user", "assistant", None)[i % 3 if i < 6 else 1], t) for i, t in enumerate(said * 3)]
