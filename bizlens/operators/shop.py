@@ -288,11 +288,12 @@ def data_quality(
 
     Orders of customers absent from ``shoppers``, orders dated before the shopper's
     sign-up, orders without status, orders without lines; lines naming an unknown
-    product, and lines with a missing, zero or negative quantity. Orders are first
+    product, and lines with a missing, zero or negative quantity. Lines whose order
+    doesn't exist are counted in a row without a month. Orders are first
     counted per (customer, day), so a wholesale customer is one row per day in the
     shopper join; lines are counted per order before meeting the orders.
     """
-    o = orders.select("order_id", "customer_id", "order_date", "status", month_of().alias("month"))
+    o = orders.select("order_id", "customer_id", "order_date", "status", month_of().alias("month"), F.lit(True).alias("_order"))
     known = shoppers.select("customer_id", "signup_date", F.lit(True).alias("_known"))
     per_day = o.groupBy("customer_id", "order_date", "month").agg(F.count(F.lit(1)).alias("n"))
     by_customer = per_day.join(known, "customer_id", "left").groupBy("month").agg(
@@ -309,9 +310,9 @@ def data_quality(
             F.count_if(F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("bad_quantity_lines"),
         )
     )
-    by_order = o.join(per_order, "order_id", "left").groupBy("month").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(F.col("status").isNull()).alias("null_status"),
+    by_order = o.join(per_order, "order_id", "full").groupBy("month").agg(
+        F.count("_order").alias("orders"),
+        F.count_if(F.col("_order") & F.col("status").isNull()).alias("null_status"),
         F.count_if(F.col("lines").isNull()).alias("without_lines"),
         F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
         F.coalesce(F.sum("unknown_product_lines"), F.lit(0)).alias("unknown_product_lines"),
@@ -322,8 +323,8 @@ def data_quality(
         "lines", "unknown_product_lines", "bad_quantity_lines",
     ]
     return (
-        by_order.join(by_customer, "month")
-        .select("month", *[F.col(c).cast("bigint").alias(c) for c in counts])
+        by_order.join(by_customer, "month", "left")
+        .select("month", *[F.coalesce(F.col(c).cast("bigint"), F.lit(0)).alias(c) for c in counts])
         .orderBy("month")
     )
 

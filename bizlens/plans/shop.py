@@ -315,15 +315,17 @@ c AS (SELECT o.month, count(*) FILTER (WHERE s.customer_id IS NULL) AS unknown_c
 l AS (SELECT l.order_id, count(*) AS lines, count(*) FILTER (WHERE p.product_id IS NULL) AS unknown_product_lines,
              count(*) FILTER (WHERE l.quantity IS NULL OR l.quantity <= 0) AS bad_quantity_lines
       FROM order_lines l LEFT JOIN products p ON l.product_id = p.product_id GROUP BY l.order_id),
-b AS (SELECT o.month, count(*) AS orders, count(*) FILTER (WHERE o.status IS NULL) AS null_status,
+b AS (SELECT o.month, count(o.order_id) AS orders,
+             count(*) FILTER (WHERE o.order_id IS NOT NULL AND o.status IS NULL) AS null_status,
              count(*) FILTER (WHERE l.lines IS NULL) AS without_lines, coalesce(sum(l.lines), 0) AS lines,
              coalesce(sum(l.unknown_product_lines), 0) AS unknown_product_lines,
              coalesce(sum(l.bad_quantity_lines), 0) AS bad_quantity_lines
-      FROM o LEFT JOIN l ON o.order_id = l.order_id GROUP BY o.month)
-SELECT b.month, b.orders, c.unknown_customer, c.before_signup, b.null_status, b.without_lines,
+      FROM o FULL JOIN l ON o.order_id = l.order_id GROUP BY o.month)
+SELECT b.month, b.orders, coalesce(c.unknown_customer, 0) AS unknown_customer,
+       coalesce(c.before_signup, 0) AS before_signup, b.null_status, b.without_lines,
        CAST(b.lines AS BIGINT) AS lines, CAST(b.unknown_product_lines AS BIGINT) AS unknown_product_lines,
        CAST(b.bad_quantity_lines AS BIGINT) AS bad_quantity_lines
-FROM b JOIN c USING (month) ORDER BY b.month
+FROM b LEFT JOIN c ON b.month = c.month ORDER BY b.month NULLS FIRST
 """
 
 

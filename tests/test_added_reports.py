@@ -30,7 +30,7 @@ def test_data_quality_hand_built(spark):
         [(1, 10, dt.date(2024, 1, 2), "delivered"), (2, 99, dt.date(2024, 1, 3), None),
          (3, 10, dt.date(2023, 12, 1), "delivered"), (4, 10, dt.date(2024, 1, 9), "cancelled")],
         "order_id bigint, customer_id bigint, order_date date, status string")
-    lines = spark.createDataFrame([(1, 1, 7, 2), (2, 1, 5001, 1), (3, 2, 7, 0), (4, 3, 7, None)],
+    lines = spark.createDataFrame([(1, 1, 7, 2), (2, 1, 5001, 1), (3, 2, 7, 0), (4, 3, 7, None), (5, 77, 7, -1), (6, 78, 7, 1)],
                                   "item_id bigint, order_id bigint, product_id bigint, quantity int")
     shoppers = spark.createDataFrame([(10, "A", "X", dt.date(2024, 1, 1))],
                                      "customer_id bigint, name string, city string, signup_date date")
@@ -41,6 +41,8 @@ def test_data_quality_hand_built(spark):
     assert (jan.orders, jan.unknown_customer, jan.null_status, jan.without_lines) == (3, 1, 1, 1)
     assert (jan.lines, jan.unknown_product_lines, jan.bad_quantity_lines) == (3, 1, 1)
     assert (dec.before_signup, dec.bad_quantity_lines) == (1, 1)
+    # Lines 5 and 6 name orders that don't exist.
+    assert tuple(got[None]) == (None, 0, 0, 0, 0, 0, 2, 0, 1)
 
 
 def test_sample_ratio_mismatch_flags_uneven_split(spark):
