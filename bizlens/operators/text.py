@@ -40,7 +40,8 @@ def tfidf(df: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFram
 
     idf = ln((1 + N)/(1 + df)) + 1 over the N non-null texts. Document frequencies
     are a partial aggregation per term, so common terms are pre-combined before the
-    shuffle; the join back to term counts broadcasts the vocabulary when it is small.
+    shuffle. Both sides of the join back to term counts are many times larger than the
+    texts, by which a planner would judge them, so it always merges and never broadcasts.
     """
     docs = spread(df.where(F.col(text_col).isNotNull()).select(id_col, text_col))
     n_docs = docs.agg(F.count(F.lit(1)).alias("N"))
@@ -48,10 +49,10 @@ def tfidf(df: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFram
         term_counts(docs, id_col, text_col, "word").withColumn("block", F.lit("word"))
     )
     doc_freq = counts.groupBy("block", "term").agg(F.count(F.lit(1)).alias("df"))
-    idf = doc_freq.crossJoin(n_docs).select(
+    idf = doc_freq.crossJoin(F.broadcast(n_docs)).select(
         "block", "term", (F.log((1 + F.col("N")) / (1 + F.col("df"))) + F.lit(1.0)).alias("idf")
     )
-    raw = counts.join(idf, ["block", "term"]).select(
+    raw = counts.join(idf.hint("merge"), ["block", "term"]).select(
         "id", "block", "term", (F.col("tf") * F.col("idf")).alias("raw")
     )
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("id", "block")))

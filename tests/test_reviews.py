@@ -137,3 +137,8 @@ def test_ngram_jobs_run_on_tables(spark, root):
     assert c.columns == ["id", "term", "tf"] and c.count() > 0
     folds = reviews.stratified_folds(spark, root)
     assert folds.columns == ["id", "fold"]
+
+
+def test_tfidf_never_broadcasts_terms(docs):
+    plan = text.tfidf(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
