@@ -194,3 +194,9 @@ def test_fit_uses_a_bounded_number_of_rows(spark, small_root):
     reviews = models.with_terms(spark.read.parquet(f"{small_root}/reviews.parquet").where("text IS NOT NULL AND category IS NOT NULL"))
     whole, part = (models.fit_text_classifier(reviews, "category", max_rows=n) for n in (10**6, 50))
     assert len(part.stages[0].stages[0].vocabulary) < len(whole.stages[0].stages[0].vocabulary)
+
+
+def test_text_classifier_makes_its_own_terms(spark, small_root):
+    reviews = spark.read.parquet(f"{small_root}/reviews.parquet").where("text IS NOT NULL AND category IS NOT NULL")
+    fitted = models.fit_text_classifier(reviews, "category", max_rows=50)
+    assert fitted.transform(models.with_terms(reviews)).where("prediction_label IS NULL").count() == 0
