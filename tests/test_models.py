@@ -166,6 +166,15 @@ def test_best_iteration_equals_scoring_every_cut_model(spark, root, tmp_path):
         assert table[n - 1][1] == pytest.approx(_auc(scored, "default", "proba"), abs=1e-9)
 
 
+def test_area_after_every_iteration_from_ranges_of_scores(spark):
+    rows = _applications(spark, 400, 2).withColumn("label", (F.col("application_id") % 3 == 0).cast("double")).withColumn("weight", F.lit(1.0))
+    model = models.fit_boosted(rows, iterations=4, depth=2)
+    areas = rows_of(models.staged_auc(model, rows, "label", rows_per_range=30).orderBy("iteration"))
+    assert [i for i, _ in areas] == [1, 2, 3, 4]
+    for n, area in areas:
+        assert area == pytest.approx(_auc(models.positive_probability(models.first_trees(model, n), rows), "label", "proba"), abs=1e-9)
+
+
 def test_best_iteration_without_a_class(spark, tmp_path):
     rows = _applications(spark, 40, 2).withColumn("default", (F.col("application_id") == 1).cast("int"))
     rows.write.parquet(str(tmp_path / "credit_applications.parquet"))
