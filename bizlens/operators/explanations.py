@@ -88,19 +88,23 @@ def _leaves(node: JavaObject, scale: float, way: tuple[tuple[Question, bool, flo
 
 def contributions(leaves: list[Leaf], x: np.ndarray) -> np.ndarray:
     """For each row of ``x``, what each feature adds to the expected value."""
-    found = np.zeros(x.shape)
-    answers: dict[Question, np.ndarray] = {}
+    found = np.zeros(x.shape[::-1])  # a row for each feature, since leaves add to whole features
+    answers: dict[tuple[Question, bool], np.ndarray] = {}
     for leaf in leaves:
-        leads = np.zeros(len(x), np.int64)
+        leads = np.zeros(len(x), np.uint8 if len(leaf.way) <= 8 else np.int64)
         for i, way in enumerate(leaf.way):
-            fits = np.ones(len(x), bool)
             for question, answer in way:
-                if question not in answers:
-                    answers[question] = question.ask(x)
-                fits &= answers[question] == answer
-            leads |= fits.astype(np.int64) << i
-        found[:, leaf.features] += leaf.parts[leads]
-    return found
+                if (question, answer) not in answers:
+                    yes = question.ask(x)
+                    answers[question, True], answers[question, False] = yes.view(np.uint8), (~yes).view(np.uint8)
+            fits = answers[way[0]]
+            for asked in way[1:]:
+                fits = fits & answers[asked]
+            leads |= fits << i
+        rows = leads.astype(np.intp)
+        for feature, parts in zip(leaf.features, leaf.parts.T):
+            found[feature] += parts.take(rows)
+    return found.T
 
 
 def explain_boosted(model: PipelineModel, df: DataFrame, key: str) -> DataFrame:
