@@ -20,6 +20,7 @@ CANCELLED = "cancelled"
 MONTH_FORMAT = "yyyy-MM"
 
 REVENUE = "decimal(38,2)"
+LINES_PER_TASK = 1_000_000  # order lines that one task joins with their orders; sorting them takes about 200 MB
 BASKET_SLICE = 1000  # products of one order that one task pairs with all its others
 
 
@@ -34,11 +35,26 @@ def delivered_orders(orders: DataFrame, delivered: str = DELIVERED) -> DataFrame
     )
 
 
+def deal(tables: list[DataFrame], parts: int, *keys: str) -> list[DataFrame]:
+    """``tables``, dealt by ``keys`` over ``parts`` tasks if the cores can't take that many at once.
+
+    A planner sizes tasks by compressed bytes. Ids compress so well that the rows of such a task fill gigabytes.
+    """
+    many = parts > tables[0].sparkSession.sparkContext.defaultParallelism
+    return [table.repartition(parts, *keys) for table in tables] if many else tables
+
+
+def parts_of(order_lines: DataFrame) -> int:
+    """How many tasks ``order_lines`` are for."""
+    return -(-order_lines.count() // LINES_PER_TASK)
+
+
 def delivered_lines(
     order_lines: DataFrame, orders: DataFrame, delivered: str = DELIVERED
 ) -> DataFrame:
     """Order lines of delivered orders, with the order's customer and dates."""
-    return order_lines.join(delivered_orders(orders, delivered), "order_id")
+    lines, found = deal([order_lines, delivered_orders(orders, delivered)], parts_of(order_lines), "order_id")
+    return lines.join(found, "order_id")
 
 
 def delivered_sales(

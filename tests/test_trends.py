@@ -35,6 +35,15 @@ def test_baskets_in_slices(spark):
     assert whole[1] == (1, 3, "same name", "same name", 1, 3, 1, 1.0)
 
 
+def test_many_lines_are_dealt_by_order(spark, monkeypatch):
+    monkeypatch.setattr(ops, "LINES_PER_TASK", 10)
+    many = 10 * (spark.sparkContext.defaultParallelism + 5)
+    lines = spark.range(many).selectExpr("id AS item_id", "id div 4 AS order_id", "id % 7 AS product_id", "1 AS quantity")
+    orders = spark.range(many).selectExpr("id AS order_id", "id AS customer_id", "DATE '2024-01-01' AS order_date", "'delivered' AS status")
+    delivered = ops.delivered_lines(lines, orders)
+    assert delivered.count() == many and delivered.rdd.getNumPartitions() >= many // 10
+
+
 def test_retention_has_months_without_orders(spark):
     day = dt.date
     orders = [(1, day(2023, 11, 3), "delivered"), (1, day(2023, 11, 9), "delivered"), (1, day(2024, 2, 1), "delivered"), (2, day(2023, 11, 30), "delivered"),
