@@ -396,12 +396,13 @@ def cohort_retention(orders: DataFrame, delivered: str = DELIVERED) -> DataFrame
     ).orderBy("cohort", "months_since")
 
 
-def bought_together(lines: DataFrame, products: DataFrame, basket_slice: int = BASKET_SLICE) -> DataFrame:
+def bought_together(lines: DataFrame, products: DataFrame, basket_slice: int = BASKET_SLICE, parts: int = 1) -> DataFrame:
     """Pairs of catalogue products that delivered orders contain together, and their lift over chance.
 
     ``lines`` are delivered order lines; those without a positive quantity don't count, and repeated
     products count once. Every order pairs its products by a join on the order. An order of more than
     ``basket_slice`` products is cut into slices, each joined with the whole order in its own task.
+    ``parts`` is the least number of tasks for all orders together, see :func:`parts_of`.
     """
     catalogue = products.select("product_id", "name")
     baskets = lines.where(F.col("quantity") > 0).select("order_id", "product_id").distinct()
@@ -411,6 +412,7 @@ def bought_together(lines: DataFrame, products: DataFrame, basket_slice: int = B
     whole = sized.select(
         "order_id", F.col("product_id").alias("product_b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1)).alias("_slice")
     )
+    sliced, whole = deal([sliced, whole], parts, "order_id", "_slice")
     together = (
         sliced.join(whole, ["order_id", "_slice"]).where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))

@@ -96,8 +96,9 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Products that orders contain together, and how much more often than chance."""
-    lines = shop.delivered_lines(read_table(spark, root, "order_lines"), read_table(spark, root, "shop_orders"))
-    return shop.bought_together(lines, read_table(spark, root, "products"))
+    order_lines = read_table(spark, root, "order_lines")
+    lines = shop.delivered_lines(order_lines, read_table(spark, root, "shop_orders"))
+    return shop.bought_together(lines, read_table(spark, root, "products"), parts=shop.parts_of(order_lines))
 
 
 def revenue_by_city(spark: SparkSession, root: str) -> DataFrame:

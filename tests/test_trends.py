@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -44,6 +45,16 @@ def test_many_lines_are_dealt_by_order(spark, monkeypatch):
     assert delivered.count() == many and delivered.rdd.getNumPartitions() >= many // 10
 
 
+def test_many_baskets_are_paired_in_as_many_tasks(spark):
+    parts = spark.sparkContext.defaultParallelism + 5
+    lines = spark.range(40).selectExpr("id div 4 AS order_id", "id % 7 AS product_id", "1 AS quantity")
+    products = spark.range(7).selectExpr("id AS product_id", "'same name' AS name")
+    few, many = (ops.bought_together(lines, products, parts=n) for n in (1, parts))
+    assert rows_of(few) == rows_of(many)
+    plan = many._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(rf"RepartitionByExpression .*_slice.*, {parts}\b", plan)) == 2
+
+
 def test_retention_has_months_without_orders(spark):
     day = dt.date
     orders = [(1, day(2023, 11, 3), "delivered"), (1, day(2023, 11, 9), "delivered"), (1, day(2024, 2, 1), "delivered"), (2, day(2023, 11, 30), "delivered"),
