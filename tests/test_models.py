@@ -209,3 +209,12 @@ def test_text_classifier_makes_its_own_terms(spark, small_root):
     reviews = spark.read.parquet(f"{small_root}/reviews.parquet").where("text IS NOT NULL AND category IS NOT NULL")
     fitted = models.fit_text_classifier(reviews, "category", max_rows=50)
     assert fitted.transform(models.with_terms(reviews)).where("prediction_label IS NULL").count() == 0
+
+
+def test_vectors_of_texts_are_fitted_in_small_parts(spark, monkeypatch):
+    sizes, dealt = [], models.for_iterations
+    monkeypatch.setattr(models, "TEXTS_PER_PARTITION", 10)
+    monkeypatch.setattr(models, "for_iterations", lambda *args: [df := dealt(*args), sizes.append(df.rdd.getNumPartitions())][0])
+    train = spark.range(60).selectExpr("id", "if(id % 2 = 0, 'good phone', 'late parcel') AS text", "if(id % 2 = 0, 'a', 'b') AS label")
+    models.fit_text_classifier(train, "label")
+    assert sizes == [6]
